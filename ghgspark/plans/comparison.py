@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ghgspark.operators import compare, crosswalk, normalize
+from ghgspark.operators import compare, crosswalk
+from ghgspark.plans.normalization import restated_co2e_sql
 from ghgspark.sources.tables import Tables
 from ghgspark.sources.writers import write_partitioned
 
@@ -126,12 +127,6 @@ def sector_comparison_report_job(spark: SparkSession, root: str, out: str | None
     return write_partitioned(spark, table, "sector_comparison", ["year"], out=out)
 
 
-def annual_co2e_matrix_job(spark: SparkSession, root: str) -> DataFrame:
-    """Annual 100-year CO2e per inventory, country and native label."""
-    t = Tables(spark, root)
-    return normalize.annual_co2e_matrix(t.inventory_facts, t.gas_gwp)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
@@ -223,57 +218,6 @@ FROM inventory_facts f LEFT JOIN lookup l
 """
 
 
-def restated_co2e_sql(source: str, drop_unknown: str) -> str:
-    """SQL for the dense per-gas restatement of ``source`` rows with recomputed CO2e.
-
-    ``drop_unknown`` is a SQL predicate on ``f`` naming rows whose unknown
-    gases are dropped (others are kept and would fail the Spark job).
-    """
-    return f"""
-  rs_gwp AS (SELECT trim(gas) AS gas, min(gwp_100yr) AS g100, min(gwp_20yr) AS g20 FROM gas_gwp GROUP BY 1),
-  rs_base AS (
-    SELECT f.*, g.g100, g.g20 FROM {source} f LEFT JOIN rs_gwp g ON f.gas = g.gas
-    WHERE f.gas NOT IN ('co2e_100yr', 'co2e_20yr') AND (g.gas IS NOT NULL OR NOT ({drop_unknown}))
-  ),
-  rs_q AS (
-    SELECT reporting_entity, iso3_country, start_time, end_time, original_inventory_sector, gas,
-           avg(coalesce(emissions_quantity, 0)) AS q, any_value(g100) AS g100, any_value(g20) AS g20
-    FROM rs_base GROUP BY reporting_entity, iso3_country, start_time, end_time, original_inventory_sector, gas
-  ),
-  rs_sets AS (SELECT DISTINCT reporting_entity, gas, g100, g20 FROM rs_q),
-  rs_keys AS (SELECT DISTINCT reporting_entity, iso3_country, start_time, end_time, original_inventory_sector FROM rs_q),
-  rs_dense AS (
-    SELECT k.*, s.gas, coalesce(q.q, 0) AS q, s.g100, s.g20
-    FROM rs_keys k JOIN rs_sets s USING (reporting_entity)
-    LEFT JOIN rs_q q USING (reporting_entity, iso3_country, start_time, end_time, original_inventory_sector, gas)
-  ),
-  restated AS (
-    SELECT reporting_entity, iso3_country, original_inventory_sector, start_time, end_time, gas,
-           q AS emissions_quantity FROM rs_dense
-    UNION ALL
-    SELECT reporting_entity, iso3_country, original_inventory_sector, start_time, end_time, 'co2e_100yr',
-           sum(q * g100) FROM rs_dense GROUP BY ALL
-    UNION ALL
-    SELECT reporting_entity, iso3_country, original_inventory_sector, start_time, end_time, 'co2e_20yr',
-           sum(q * g20) FROM rs_dense GROUP BY ALL
-  )"""
-
-
-ADD_CO2E_SQL = f"""
-WITH {restated_co2e_sql('inventory_facts', 'true')}
-SELECT reporting_entity, iso3_country, original_inventory_sector, start_time, end_time, gas,
-       emissions_quantity, 'tonnes' AS emissions_quantity_units, 'annual' AS temporal_granularity
-FROM restated
-"""
-
-ANNUAL_CO2E_MATRIX_SQL = f"""
-WITH {restated_co2e_sql('inventory_facts', 'true')}
-SELECT reporting_entity, iso3_country, original_inventory_sector,
-       CAST(year(start_time) AS INTEGER) AS year, sum(emissions_quantity) AS co2e_100yr
-FROM restated WHERE gas = 'co2e_100yr' GROUP BY ALL
-"""
-
-
 def harmonized_sql(inventories: list[str] | None = None, lulucf: bool = False) -> str:
     """SQL CTE list ending in ``h``: the harmonized rows (baseline 'orbit_obs')."""
     sel = "TRUE" if inventories is None else "reporting_entity IN (" + ", ".join(f"'{i}'" for i in inventories) + ")"
