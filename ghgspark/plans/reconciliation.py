@@ -72,6 +72,7 @@ def _ratio_schema() -> T.StructType:
             T.StructField("year", T.IntegerType()),
             T.StructField("emissions_quantity", T.DoubleType()),
             T.StructField("ratio", T.DoubleType()),
+            T.StructField("target_sector", T.StringType()),
         ]
     )
 
@@ -86,6 +87,7 @@ def _totals_schema() -> T.StructType:
             T.StructField("last_true_year", T.IntegerType()),
             T.StructField("year", T.IntegerType()),
             T.StructField("emissions_quantity", T.DoubleType()),
+            T.StructField("target_sector", T.StringType()),
         ]
     )
 
@@ -110,7 +112,7 @@ def ratio_report_job(spark: SparkSession, root: str) -> DataFrame:
     return back.select(
         "inventory",
         "iso3_country",
-        F.col("target_sector").cast("string"),
+        "target_sector",
         "gas",
         "horizon",
         "data_available",
@@ -128,7 +130,7 @@ def country_totals_report_job(spark: SparkSession, root: str) -> DataFrame:
     write_csv_report(spark, totals, "totals", ["target_sector"], path)
     back = read_csv_report(spark, path, _totals_schema())
     return back.select(
-        F.col("target_sector").cast("string"),
+        "target_sector",
         "inventory",
         "iso3_country",
         "gas",

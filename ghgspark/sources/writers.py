@@ -32,8 +32,7 @@ def write_partitioned(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv_report(
