@@ -164,7 +164,7 @@ def hotspots(df: DataFrame, year: int, prev: int) -> DataFrame:
     )
 
 
-def _edges(df: DataFrame, column: str, probabilities: Sequence[float], approximate: bool) -> Column:
+def quantile_edges(df: DataFrame, column: str, probabilities: Sequence[float], approximate: bool) -> Column:
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     if approximate:
         q = F.percentile_approx(column, probs, 10000)
@@ -173,7 +173,7 @@ def _edges(df: DataFrame, column: str, probabilities: Sequence[float], approxima
     return df.select(F.array_distinct(q.cast("array<double>"))).scalar()
 
 
-def _bin(value: Column, edges: Column, max_edges: int) -> Column:
+def bin_index(value: Column, edges: Column, max_edges: int) -> Column:
     """Right-closed bin index of ``value``: edges below it minus one, at least 0.
 
     The edges are a short array (one per probability), so the count is a
@@ -192,10 +192,10 @@ def quantile_bins(hot: DataFrame, approximate: bool = False) -> DataFrame:
     and the first also holds the minimum.  The edges are scalar subqueries
     over the per-country rows, computed once and shipped to every task.
     """
-    ce = _edges(hot, "change", CHANGE_PROBABILITIES, approximate)
-    se = _edges(hot, "emissions_year", SIZE_PROBABILITIES, approximate)
-    cbin = _bin(F.col("change"), ce, len(CHANGE_PROBABILITIES))
-    sbin = _bin(F.col("emissions_year"), se, len(SIZE_PROBABILITIES))
+    ce = quantile_edges(hot, "change", CHANGE_PROBABILITIES, approximate)
+    se = quantile_edges(hot, "emissions_year", SIZE_PROBABILITIES, approximate)
+    cbin = bin_index(F.col("change"), ce, len(CHANGE_PROBABILITIES))
+    sbin = bin_index(F.col("emissions_year"), se, len(SIZE_PROBABILITIES))
     top_index = F.size(se) - 2
     return hot.select(
         "iso3_country",

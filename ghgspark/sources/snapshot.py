@@ -33,11 +33,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def read_release_files(spark: SparkSession, path: str) -> DataFrame:
     """Read release CSV files, taking gas and release date from each file's name.
 
+    File names arrive URL-encoded (``%5B`` for ``[``) and are decoded first.
     Files whose names do not follow the pattern get null gas and snapshot
     and are rejected by :func:`load_release`.
     """
     raw = spark.read.schema(FILE_COLUMNS).option("header", True).csv(path)
-    name = F.col("_metadata.file_name")
+    name = F.url_decode(F.col("_metadata.file_name"))
     with_names = raw.select(
         F.regexp_extract(name, RELEASE_FILE_PATTERN, 2).alias("snapshot"),
         F.regexp_extract(name, RELEASE_FILE_PATTERN, 1).alias("gas"),

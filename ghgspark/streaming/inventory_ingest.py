@@ -23,8 +23,8 @@ from ghgspark.sources.schemas import FACT_COLUMNS, INVENTORY_FACTS
 def read_inventory_stream(
     spark: SparkSession, source: str, glob: str | None = None, fmt: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """Inventory files under ``source`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(INVENTORY_FACTS).format(fmt)
+    """Inventory files anywhere under ``source`` (nested folders included) as a stream, with the declared schema."""
+    reader = spark.readStream.schema(INVENTORY_FACTS).format(fmt).option("recursiveFileLookup", True)
     if fmt == "csv":
         reader = reader.option("header", True)
     if glob:

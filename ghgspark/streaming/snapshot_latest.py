@@ -21,7 +21,7 @@ from ghgspark.sources.snapshot import nan_to_null
 def read_snapshot_stream(
     spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(SECTOR_SNAPSHOT).format("parquet")
+    reader = spark.readStream.schema(SECTOR_SNAPSHOT).format("parquet").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
