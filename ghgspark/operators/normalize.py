@@ -94,8 +94,9 @@ def add_co2e(
     inventory as a mapping with a ``"*"`` default.
 
     Plan: the facts are shuffled once, by K; the per-(K, gas) mean and the
-    per-K CO2e then run inside that partitioning.  The gas table and the
-    per-inventory gas sets are bounded by the gas table and broadcast.
+    per-K CO2e then run inside that partitioning.  The per-inventory gas
+    sets come from a map-side partial aggregate (a few rows per task) and,
+    like the gas table, are bounded by the gas table and broadcast.
     """
     if isinstance(on_unknown, str):
         modes: Mapping[str, str] = {"*": on_unknown}
@@ -133,7 +134,7 @@ def add_co2e(
             F.first("gwp_20yr").alias("g20"),
         )
     )
-    gas_sets = means.groupBy("reporting_entity").agg(F.array_sort(F.collect_set("gas")).alias("gases"))
+    gas_sets = base.groupBy("reporting_entity").agg(F.array_sort(F.collect_set("gas")).alias("gases"))
     per_key = means.groupBy(*PERIOD_KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("gas", "q"))).alias("q_by_gas"),
         F.sum(F.col("q") * F.col("g100")).alias("co2e_100yr"),

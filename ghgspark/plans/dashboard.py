@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from ghgspark.operators import assets as A
 from ghgspark.operators import cities as C
 from ghgspark.operators import dashboard as D
+from ghgspark.operators import extracts as X
 from ghgspark.session import new_work_dir
 from ghgspark.sources.tables import Tables
-from ghgspark.sources.writers import read_csv_report, write_csv_report
+from ghgspark.sources.writers import read_csv_report, write_csv_report, write_partitioned
 
 GAS = "co2e_100yr"
 YEAR = 2023
@@ -247,6 +248,19 @@ def write_city_download(spark: SparkSession, root: str, out: str | None = None)
     return path
 
 
+def dashboard_extracts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the dashboard extracts (panel cube, assets, cities); return the panel cube.
+
+    ``<out>/panels`` and ``<out>/assets`` are partitioned by gas and release,
+    ``<out>/cities`` by gas, so the dashboard reads one partition per selection.
+    """
+    path = out or new_work_dir(spark, "dashboard_extracts")
+    t = Tables(spark, root)
+    write_partitioned(spark, X.asset_extract(t.asset_emissions), "assets", ["gas", "snapshot"], os.path.join(path, "assets"))
+    write_partitioned(spark, X.city_extract(city_facts(spark, root)), "cities", ["gas"], os.path.join(path, "cities"))
+    return write_partitioned(spark, X.panel_cube(t.sector_snapshot), "panels", ["gas", "snapshot"], os.path.join(path, "panels"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

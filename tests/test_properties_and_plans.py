@@ -109,3 +109,19 @@ def test_filters_and_columns_reach_the_scan(t):
 def test_top_k_is_a_distributed_top_k(spark):
     plan = plan_of(dashboard_jobs.top_countries_job(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_panel_cube_levels_agree_with_direct_sums(spark):
+    from ghgspark.operators import extracts
+
+    snap = Tables(spark, data_dir("sf0.1")).sector_snapshot
+    cube = extracts.panel_cube(snap)
+    clean = F.when(F.isnan("emissions_quantity"), None).otherwise(F.col("emissions_quantity"))
+    direct = snap.groupBy("gas", "snapshot", "year", "sector").agg(F.coalesce(F.sum(clean), F.lit(0.0)).alias("d"))
+    level = cube.where(
+        (F.col("place_level") == "world") & (F.col("sector_level") == "sector") & ~F.col("by_asset_type")
+    ).select("gas", "snapshot", "year", "sector", F.col("emissions_quantity").alias("c"))
+    joined = direct.join(level, ["gas", "snapshot", "year", "sector"], "full")
+    assert joined.where(F.col("c").isNull() | F.col("d").isNull() | (F.abs(F.col("c") - F.col("d")) > 1e-6)).count() == 0
+    per_set = cube.groupBy("place_level", "sector_level", "by_asset_type").count()
+    assert per_set.count() == 18
