@@ -70,6 +70,12 @@ def compare_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.compare_totals(_harmonized(Tables(spark, root)), COMPARE_YEAR, NATREP_OTHER_YEAR)
 
 
+def compare_totals_latest_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mapped CO2e per country and inventory, sparse national reports at their latest year."""
+    t = Tables(spark, root)
+    return compare.compare_totals_latest_report(_harmonized(t), t.inventory_facts, COMPARE_YEAR)
+
+
 def compare_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Per country, each inventory's CO2e per common sector the baseline has."""
     return compare.compare_sectors(_harmonized(Tables(spark, root)), COMPARE_YEAR, alt_year=NATREP_OTHER_YEAR)
@@ -279,6 +285,25 @@ SELECT * FROM agg
 WHERE iso3_country IN (SELECT iso3_country FROM agg WHERE inventory <> 'orbit_obs')
 """
 
+COMPARE_TOTALS_LATEST_REPORT_SQL = f"""
+WITH {harmonized_sql()},
+latest AS (
+  SELECT iso3_country, CAST(year(max(start_time)) AS INTEGER) AS report_year
+  FROM inventory_facts WHERE reporting_entity = 'natrep_other'
+    AND iso3_country NOT IN (SELECT iso3_country FROM inventory_facts WHERE reporting_entity = 'natrep_annex1')
+  GROUP BY 1
+),
+agg AS (
+  SELECT h.iso3_country, h.reporting_entity AS inventory, h.year AS compared_year,
+         coalesce(sum(h.emissions_quantity), 0) AS co2e_100yr
+  FROM h LEFT JOIN latest l USING (iso3_country)
+  WHERE h.gas = 'co2e_100yr' AND h.parent_sector IS NOT NULL
+    AND CASE WHEN h.reporting_entity = 'natrep_other' THEN h.year = l.report_year ELSE h.year = {COMPARE_YEAR} END
+  GROUP BY ALL
+)
+SELECT * FROM agg WHERE iso3_country IN (SELECT iso3_country FROM agg WHERE inventory <> 'orbit_obs')
+"""
+
 COMPARE_SECTORS_SQL = f"""
 WITH {harmonized_sql()},
 bp AS (SELECT DISTINCT iso3_country, parent_sector FROM h
