@@ -17,8 +17,18 @@ ASSET_KEY = ["iso3_country", "sector", "subsector", "asset_type", "asset_name",
 
 
 def _yearly(rows: DataFrame, measure: str) -> DataFrame:
-    """Sum per asset and year of the measure, each row first cleaned (non-finite to 0) and truncated."""
-    return rows.groupBy(*ASSET_KEY, "year").agg(F.sum(truncate_long(finite_or_zero(measure))).alias("value"))
+    """Sum per asset and year of the measure, each row first cleaned (non-finite to 0) and truncated.
+
+    Rows are hash-partitioned by ``asset_id`` once; the yearly sums and every
+    later per-asset window or aggregate run inside that partitioning, so the
+    asset table is shuffled a single time (repeats are too rare for a
+    map-side partial sum to pay for a second shuffle).
+    """
+    return (
+        rows.repartition("asset_id")
+        .groupBy(*ASSET_KEY, "year")
+        .agg(F.sum(truncate_long(finite_or_zero(measure))).alias("value"))
+    )
 
 
 def asset_history(
@@ -44,25 +54,21 @@ def asset_history(
 def top_assets(assets: DataFrame, year: int, rank_year: int, k: int = 500) -> DataFrame:
     """The world's ``k`` largest assets in ``rank_year``, numbered 1..k, with history to ``year``.
 
-    Ranking is a distributed top-k over one row per asset; the k winners
-    (bounded by ``k``) are numbered and broadcast back to the yearly values.
+    One shuffle (by asset) builds a row per asset carrying its ranking value
+    and its yearly history (one entry per year, so bounded by the time
+    span); a distributed top-k keeps the ``k`` best, which are numbered and
+    unfolded into one row per year -- no join back to the asset table.
     An asset without a row in the ranking year counts 0 there.
     """
     if rank_year > year:
         raise ValueError("the ranking year must not be after the history year")
-    per = _yearly(assets, "emissions_quantity")
-    per_asset = per.groupBy(*ASSET_KEY).agg(
-        F.coalesce(F.sum(F.when(F.col("year") == rank_year, F.col("value"))), F.lit(0)).alias("rank_value")
+    per_asset = _yearly(assets, "emissions_quantity").groupBy(*ASSET_KEY).agg(
+        F.coalesce(F.sum(F.when(F.col("year") == rank_year, F.col("value"))), F.lit(0)).alias("rank_value"),
+        F.collect_list(F.struct("year", "value")).alias("history"),
     )
     order = [F.desc("rank_value"), F.asc("asset_id")]
-    top = (
-        per_asset.orderBy(*order)
-        .limit(k)
-        .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        .select("rank", *[F.col(c).alias(f"top_{c}") for c in ASSET_KEY])
-    )
-    cond = [per[c].eqNullSafe(top[f"top_{c}"]) for c in ASSET_KEY]
-    joined = per.where(F.col("year") <= year).join(F.broadcast(top), on=cond)
-    return joined.select(
-        top["rank"].cast("int").alias("rank"), *[per[c] for c in ASSET_KEY], per["year"], per["value"]
+    top = per_asset.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    shown = F.filter("history", lambda h: h["year"] <= year)
+    return top.select(F.col("rank").cast("int").alias("rank"), *ASSET_KEY, F.inline(shown)).select(
+        "rank", *ASSET_KEY, "year", "value"
     )

@@ -29,11 +29,13 @@ def city_table(facts: DataFrame, year: int, gas: str = "co2e_100yr", by_sector:
     """Yearly emissions per city (or city and sector) up to ``year``, with a sort value.
 
     Cities are told apart by ``city_id``; ``sort_value`` is the group's value
-    in ``year`` (null if none), and the table reads by it, descending.
+    in ``year`` (null if none), and the table reads by it, descending.  One
+    shuffle by ``city_id`` serves both the yearly sums and the window.
     """
     keys = ["city_id", "name", "iso3_country"] + (["sector"] if by_sector else [])
     agg = (
         facts.where((F.col("gas") == gas) & (F.col("year") <= year))
+        .repartition("city_id")
         .groupBy(*keys, "year")
         .agg(sum_or_zero(_v()).alias("emissions_quantity"))
     )

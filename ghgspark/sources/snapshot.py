@@ -55,7 +55,7 @@ def read_release_files(spark: SparkSession, path: str) -> DataFrame:
 
 def write_snapshot_table(df: DataFrame, path: str) -> None:
     """Write snapshot rows as Parquet partitioned by gas and release."""
-    df.repartition("gas", "snapshot").write.mode("overwrite").partitionBy("gas", "snapshot").parquet(path)
+    df.hint("rebalance", "gas", "snapshot").write.mode("overwrite").partitionBy("gas", "snapshot").parquet(path)
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:

@@ -23,11 +23,12 @@ def write_partitioned(
 ) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``partition_by``; return it read back.
 
-    Rows are clustered by the partition columns before the write, so each
-    task writes few files per partition value instead of one per task.
+    Rows are rebalanced by the partition columns before the write: each task
+    writes few files per partition value, and AQE splits a partition value
+    that holds too many rows over several tasks instead of one.
     """
     path = out or new_work_dir(spark, name)
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
