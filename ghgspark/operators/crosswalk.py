@@ -111,13 +111,25 @@ def harmonize_lookup(crosswalk: DataFrame) -> DataFrame:
     return resolve_labels(rows, "parent_sector").withColumnRenamed("label", "original_inventory_sector")
 
 
-def formula_terms(sheet: DataFrame) -> DataFrame:
+def formula_terms(sheet: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """Clean signed formula rows into unique terms.
 
     Incomplete rows and the label 'NaN' are dropped; a repeated
     (regime, target, inventory, source, label) keeps its highest ``ord``; the
     same label from two sources stays two terms.
+
+    ``overrides`` (``source``, ``label``, ``new_label``) renames a source's
+    label before terms are made unique -- for inventories whose formula
+    sheet spells a label differently from their facts.  It is reference
+    data and is broadcast.
     """
+    if overrides is not None:
+        renames = overrides.select("source", "label", "new_label").dropDuplicates(["source", "label"])
+        sheet = (
+            sheet.join(F.broadcast(renames), on=["source", "label"], how="left")
+            .withColumn("label", F.coalesce("new_label", "label"))
+            .drop("new_label")
+        )
     complete = sheet.where(
         F.col("target_sector").isNotNull()
         & F.col("inventory").isNotNull()

@@ -293,6 +293,15 @@ def country_names(countries: DataFrame) -> DataFrame:
     )
 
 
+def country_codes(countries: DataFrame) -> DataFrame:
+    """Code per trimmed display name, the reverse lookup: the first row in file order wins."""
+    return (
+        countries.where(F.col("iso3").isNotNull() & F.col("name").isNotNull())
+        .groupBy(F.trim("name").alias("country_name"))
+        .agg(F.min_by("iso3", "ord").alias("iso3_country"))
+    )
+
+
 def gas_titles(gwp: DataFrame) -> DataFrame:
     """Display name per trimmed gas designation."""
     return gwp.groupBy(F.trim("gas").alias("gas")).agg(F.min("name").alias("gas_title"))

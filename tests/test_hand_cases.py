@@ -385,3 +385,14 @@ def test_attach_labels_first_name_wins_and_unknown_gas_is_co2e(spark):
     gwp = spark.createDataFrame([("co2", "carbon dioxide", 1.0, 1.0, None)], GWP_SCHEMA)
     r = normalize.attach_labels(annual, countries, gwp).collect()[0]
     assert (r.country_name, r.gas_title) == ("First", "CO2e")
+
+
+def test_formula_label_overrides_and_name_lookup(spark):
+    sheet = spark.createDataFrame(
+        [(False, "t", "A", "B", "old label", -1.0, 1), (False, "t", "A", "A", "a", 1.0, 2)], FORMULA_SCHEMA
+    )
+    overrides = spark.createDataFrame([("B", "old label", "new label")], "source string, label string, new_label string")
+    got = sorted((r.source, r.label, r.coefficient, r.sign, r.sector_title) for r in crosswalk.formula_terms(sheet, overrides).collect())
+    assert got == [("A", "a", 1, "+", "T"), ("B", "new label", -1, "-", "T")]
+    countries = spark.createDataFrame([("XXA", " Xland ", "annex1", "XA", 1), ("XXB", "Xland", "annex1", "XB", 2)], COUNTRY_SCHEMA)
+    assert [(r.country_name, r.iso3_country) for r in normalize.country_codes(countries).collect()] == [("Xland", "XXA")]

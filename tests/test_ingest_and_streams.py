@@ -128,3 +128,39 @@ def test_release_table_prunes_partitions(spark, tmp_path):
     plan = snap.load_release(snap.read_snapshot_table(spark, table), "co2")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "co2" in plan
     assert snap.load_release(snap.read_snapshot_table(spark, table), "co2").where(F.col("gas") == "co2").count() == 1
+
+
+def test_zipped_inventory_csv(spark, tmp_path):
+    import zipfile
+
+    from ghgspark.sources.archives import ingest_inventory_archives, read_zipped_csv
+
+    header = "reporting_entity,iso3_country,original_inventory_sector,gas,emissions_quantity,emissions_quantity_units,start_time,end_time"
+    # Made-up inventory rows: a string 'NA', a padded label, an empty value, a bad number, a missing column.
+    first = header + "\n" + "\n".join(
+        [
+            "e1,NA, padded label ,co2,1.5,tonnes,2020-01-01 00:00:00,2020-12-31 00:00:00",
+            "e1,AAA,x,co2,,tonnes,2020-01-01 00:00:00,2020-12-31 00:00:00",
+            "e1,AAA,x,co2,oops,tonnes,2021-01-01 00:00:00,2021-12-31 00:00:00",
+            "e1,,x,co2,2,tonnes,2021-01-01 00:00:00,2021-12-31 00:00:00",
+        ]
+    )
+    second = "reporting_entity,iso3_country,original_inventory_sector,gas,start_time\ne2,BBB,y,ch4,2019-01-01 00:00:00\n"
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "e1.zip", "w") as z:
+        z.writestr("e1.csv", first)
+        z.writestr("readme.txt", "not data")
+    with zipfile.ZipFile(folder / "e2.zip", "w") as z:
+        z.writestr("nested/e2.csv", second)
+    rows = read_zipped_csv(spark, str(folder), INVENTORY_FACTS).orderBy("reporting_entity", "start_time", "emissions_quantity").collect()
+    assert len(rows) == 5
+    got = {(r.reporting_entity, r.iso3_country, r.original_inventory_sector, r.emissions_quantity) for r in rows}
+    assert ("e1", "NA", " padded label ", 1.5) in got
+    assert ("e1", "AAA", "x", None) in got
+    assert ("e2", "BBB", "y", None) in got
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        facts, quarantine = ingest_inventory_archives(spark, str(folder), out)
+        assert (facts.count(), quarantine.count()) == (4, 1)
+    assert [r.reason for r in quarantine.collect()] == ["missing iso3_country"]
