@@ -219,15 +219,16 @@ def keep_own_national_report(df: DataFrame, facts: DataFrame) -> DataFrame:
 
     Annex 1 countries keep ``natrep_annex1`` and lose ``natrep_other``; the
     others keep ``natrep_other`` (they have no Annex 1 rows by definition).
-    The Annex 1 country set is one row per country; AQE broadcasts it when
-    small and falls back to a shuffle join otherwise.
+    Only the ``natrep_other`` rows meet the Annex 1 country set (an
+    anti-join against one row per country, which AQE broadcasts once it has
+    measured it); every other inventory passes through untouched, so no
+    join ever sees the bulk of the facts or a hot country's rows.
     """
-    annex1 = national_report_choice(facts)
-    return (
-        df.join(annex1, on="iso3_country", how="left")
-        .where(~((F.col("reporting_entity") == NATREP_OTHER) & F.coalesce("is_annex1", F.lit(False))))
-        .drop("is_annex1")
-    )
+    annex1 = national_report_choice(facts).select("iso3_country")
+    is_other = F.col("reporting_entity").eqNullSafe(NATREP_OTHER)
+    rest = df.where(~is_other)
+    other = df.where(is_other).join(annex1, on="iso3_country", how="left_anti")
+    return rest.unionByName(other.select(*df.columns))
 
 
 def latest_period(facts: DataFrame) -> DataFrame:

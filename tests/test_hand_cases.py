@@ -396,3 +396,15 @@ def test_formula_label_overrides_and_name_lookup(spark):
     assert got == [("A", "a", 1, "+", "T"), ("B", "new label", -1, "-", "T")]
     countries = spark.createDataFrame([("XXA", " Xland ", "annex1", "XA", 1), ("XXB", "Xland", "annex1", "XB", 2)], COUNTRY_SCHEMA)
     assert [(r.country_name, r.iso3_country) for r in normalize.country_codes(countries).collect()] == [("Xland", "XXA")]
+
+
+def test_each_country_keeps_its_own_national_report(spark):
+    rows = facts(spark, [("natrep_annex1", "AAA", "s", "co2", 1.0, 2020), ("natrep_other", "AAA", "s", "co2", 2.0, 2021),
+                         ("natrep_other", "BBB", "s", "co2", 3.0, 2019), ("orbit_obs", "AAA", "s", "co2", 4.0, 2022)])
+    sheet = spark.createDataFrame([("shared", e, "P", None, "s", i) for i, e in enumerate(["natrep_annex1", "natrep_other", "orbit_obs"])], XW_SCHEMA)
+    gwp = spark.createDataFrame([("co2", "c", 1.0, 1.0, None)], GWP_SCHEMA)
+    h = compare.harmonize(rows, gwp, crosswalk.explode_crosswalk(sheet))
+    kept = sorted({(r.reporting_entity, r.iso3_country) for r in h.collect()})
+    assert kept == [("natrep_annex1", "AAA"), ("natrep_other", "BBB"), ("orbit_obs", "AAA")]
+    latest = sorted((r.reporting_entity, r.iso3_country, r.latest_year) for r in normalize.latest_period(rows).collect())
+    assert latest == [("natrep_annex1", "AAA", 2020), ("natrep_other", "BBB", 2019), ("orbit_obs", "AAA", 2022)]
