@@ -127,6 +127,11 @@ def hierarchy_shares_job(spark: SparkSession, root: str) -> DataFrame:
     return D.hierarchy_shares(snapshot_rows(spark, root), YEAR, HIERARCHY_PATH)
 
 
+def subsector_country_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    """Subsector and country totals with shares of root and parent."""
+    return D.hierarchy_shares(snapshot_rows(spark, root), YEAR, "subsector_country")
+
+
 def sector_leaders_job(spark: SparkSession, root: str) -> DataFrame:
     """Top countries per sector and overall."""
     return D.sector_leaders(snapshot_rows(spark, root), YEAR, LEADERS_K)
@@ -179,6 +184,11 @@ def asset_history_job(spark: SparkSession, root: str) -> DataFrame:
     return A.asset_history(asset_rows(spark, root), YEAR)
 
 
+def asset_difference_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """World asset history of the published yearly difference up to the current year."""
+    return A.asset_history(asset_rows(spark, root), YEAR, measure="emissions_quantity_diff")
+
+
 def top_assets_job(spark: SparkSession, root: str) -> DataFrame:
     """The world's largest assets in the ranking year with their history."""
     return A.top_assets(asset_rows(spark, root), ASSET_YEAR, ASSET_RANK_YEAR, TOP_ASSETS_K)
@@ -211,6 +221,15 @@ def city_table_job(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_report(spark, path, CITY_TABLE_SCHEMA)
 
 
+def city_sector_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly emissions per city and sector, written as the second city download."""
+    table = C.city_table(city_facts(spark, root), CITY_YEAR, GAS, by_sector=True)
+    path = write_csv_report(
+        spark, table, "city_sector_table", sort_by=[F.desc_nulls_last("sort_value"), "city_id", "sector", "year"]
+    )
+    return read_csv_report(spark, path, CITY_TABLE_SCHEMA)
+
+
 def busiest_city(facts: DataFrame) -> DataFrame:
     """The (name, country) with the most city rows; ties by name then country."""
     return (
@@ -460,6 +479,25 @@ FROM nodes
 """
 
 
+SUBSECTOR_COUNTRY_SHARES_SQL = f"""
+WITH df AS ({SNAPSHOT_SQL}),
+rows AS (SELECT * FROM df WHERE year = {YEAR} AND sector <> 'forestry-and-land-use'),
+root AS (SELECT coalesce(sum(emissions_quantity), 0) AS rv FROM rows),
+l1 AS (SELECT subsector AS node1, coalesce(sum(emissions_quantity), 0) AS value FROM rows GROUP BY ALL),
+l2 AS (SELECT subsector AS node1, iso3_country AS node2, coalesce(sum(emissions_quantity), 0) AS value FROM rows GROUP BY ALL),
+nodes AS (
+  SELECT 0 AS level, CAST(NULL AS VARCHAR) AS node1, CAST(NULL AS VARCHAR) AS node2, rv AS value, rv AS parent
+  FROM root WHERE EXISTS (SELECT 1 FROM rows)
+  UNION ALL SELECT 1, node1, NULL, value, (SELECT rv FROM root) FROM l1
+  UNION ALL SELECT 2, l2.node1, l2.node2, l2.value, l1.value FROM l2 JOIN l1 USING (node1)
+)
+SELECT level, node1, node2, value,
+       CASE WHEN (SELECT rv FROM root) <> 0 THEN value / (SELECT rv FROM root) END AS share_of_root,
+       CASE WHEN level = 0 THEN 1.0 WHEN parent <> 0 THEN value / parent END AS share_of_parent
+FROM nodes
+"""
+
+
 def _leaders_sql(groups: str, group_cols: str, total: str) -> str:
     return f"""
 WITH df AS ({SNAPSHOT_SQL}),
@@ -574,15 +612,21 @@ SELECT *, CAST(row_number() OVER (ORDER BY emissions_y DESC NULLS LAST, iso3_cou
 _CLEAN = "CAST(trunc(CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN 0 ELSE {v} END) AS BIGINT)"
 _ASSET_KEY = "iso3_country, sector, subsector, asset_type, asset_name, asset_id"
 
-ASSET_HISTORY_SQL = f"""
+def _asset_history_sql(measure: str) -> str:
+    return f"""
 WITH a AS ({ASSETS_SQL}),
 rows AS (SELECT * FROM a WHERE year <= {YEAR} AND asset_name IS NOT NULL),
-per AS (SELECT {_ASSET_KEY}, year, sum({_CLEAN.format(v='emissions_quantity')}) AS value FROM rows GROUP BY ALL),
+per AS (SELECT {_ASSET_KEY}, year, sum({_CLEAN.format(v=measure)}) AS value FROM rows GROUP BY ALL),
 s AS (SELECT least({YEAR}, max(year)) AS shown FROM rows)
 SELECT per.*, max(CASE WHEN year = (SELECT shown FROM s) THEN value END) OVER (PARTITION BY {_ASSET_KEY}) AS sort_value
 FROM per
 """
 
+
+ASSET_HISTORY_SQL = _asset_history_sql("emissions_quantity")
+
+ASSET_DIFFERENCE_HISTORY_SQL = _asset_history_sql("emissions_quantity_diff")
+
 TOP_ASSETS_SQL = f"""
 WITH a AS ({ASSETS_SQL}),
 per AS (SELECT {_ASSET_KEY}, year, sum({_CLEAN.format(v='emissions_quantity')}) AS value FROM a GROUP BY ALL),
@@ -613,6 +657,16 @@ SELECT city_id, name, iso3_country, CAST(NULL AS VARCHAR) AS sector, year, emiss
 FROM a
 """
 
+CITY_SECTOR_TABLE_SQL = f"""
+WITH cf AS ({LOAD_CITY_FACTS_SQL}),
+a AS (SELECT city_id, name, iso3_country, sector, year, coalesce(sum(emissions_quantity), 0) AS emissions_quantity
+      FROM cf WHERE gas = '{GAS}' AND year <= {CITY_YEAR} GROUP BY ALL)
+SELECT city_id, name, iso3_country, sector, year, emissions_quantity,
+       max(CASE WHEN year = {CITY_YEAR} THEN emissions_quantity END)
+         OVER (PARTITION BY city_id, name, iso3_country, sector) AS sort_value
+FROM a
+"""
+
 CITY_SECTOR_TREND_SQL = f"""
 WITH cf AS ({LOAD_CITY_FACTS_SQL}),
 pick AS (SELECT name, iso3_country FROM cf WHERE gas = '{GAS}' GROUP BY ALL
