@@ -1,0 +1,25 @@
+"""Size-checked broadcast: broadcast a side only after counting it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a derived lookup may hold and still be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when ``df`` is proven small, else ``(df, False)``.
+
+    The check is one small job over the (usually pruned) input of ``df``;
+    callers pick a plan that needs no broadcast when it fails.
+    """
+    if fits_broadcast(df, max_rows):
+        return F.broadcast(df), True
+    return df, False

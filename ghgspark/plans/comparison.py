@@ -81,6 +81,12 @@ def compare_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.compare_sectors(_harmonized(Tables(spark, root)), COMPARE_YEAR, alt_year=NATREP_OTHER_YEAR)
 
 
+def compare_sectors_latest_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and common sector, sparse national reports at their latest year."""
+    t = Tables(spark, root)
+    return compare.compare_sectors_latest_report(_harmonized(t), t.inventory_facts, COMPARE_YEAR)
+
+
 def compare_subsectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Baseline against one other inventory per common subsector (all parents)."""
     t = Tables(spark, root)
@@ -318,6 +324,29 @@ SELECT *, round_even(sum(emissions_quantity) OVER (PARTITION BY iso3_country, in
 FROM kept
 """
 
+COMPARE_SECTORS_LATEST_REPORT_SQL = f"""
+WITH {harmonized_sql()},
+latest AS (
+  SELECT iso3_country, CAST(year(max(start_time)) AS INTEGER) AS report_year
+  FROM inventory_facts WHERE reporting_entity = 'natrep_other'
+    AND iso3_country NOT IN (SELECT iso3_country FROM inventory_facts WHERE reporting_entity = 'natrep_annex1')
+  GROUP BY 1
+),
+bp AS (SELECT DISTINCT iso3_country, parent_sector FROM h
+       WHERE reporting_entity = 'orbit_obs' AND parent_sector IS NOT NULL),
+agg AS (
+  SELECT h.iso3_country, h.reporting_entity AS inventory, h.parent_sector, h.year AS compared_year,
+         coalesce(sum(h.emissions_quantity), 0) AS emissions_quantity
+  FROM h LEFT JOIN latest l USING (iso3_country)
+  WHERE h.gas = 'co2e_100yr' AND h.parent_sector IS NOT NULL
+    AND CASE WHEN h.reporting_entity = 'natrep_other' THEN h.year = l.report_year ELSE h.year = {COMPARE_YEAR} END
+  GROUP BY ALL
+), kept AS (SELECT a.* FROM agg a JOIN bp USING (iso3_country, parent_sector))
+SELECT iso3_country, inventory, parent_sector, compared_year, emissions_quantity,
+       round_even(sum(emissions_quantity) OVER (PARTITION BY iso3_country, inventory), 0) AS total
+FROM kept
+"""
+
 SECTOR_COMPARISON_REPORT_SQL = f"""
 WITH {harmonized_sql()},
 bp AS (SELECT DISTINCT iso3_country, parent_sector FROM h
