@@ -408,3 +408,12 @@ def test_each_country_keeps_its_own_national_report(spark):
     assert kept == [("natrep_annex1", "AAA"), ("natrep_other", "BBB"), ("orbit_obs", "AAA")]
     latest = sorted((r.reporting_entity, r.iso3_country, r.latest_year) for r in normalize.latest_period(rows).collect())
     assert latest == [("natrep_annex1", "AAA", 2020), ("natrep_other", "BBB", 2019), ("orbit_obs", "AAA", 2022)]
+
+
+def test_national_report_choice_without_broadcast(spark, monkeypatch):
+    rows = facts(spark, [("natrep_annex1", "AAA", "s", "co2", 1.0, 2020), ("natrep_other", "AAA", "s", "co2", 2.0, 2021),
+                         ("natrep_other", "BBB", "s", "co2", 3.0, 2019), ("orbit_obs", "AAA", "s", "co2", 4.0, 2022)])
+    expected = sorted(r.reporting_entity + r.iso3_country for r in normalize.keep_own_national_report(rows, rows).collect())
+    monkeypatch.setattr(normalize, "broadcast_if_small", lambda df: (df, False))
+    fallback = sorted(r.reporting_entity + r.iso3_country for r in normalize.keep_own_national_report(rows, rows).collect())
+    assert fallback == expected == ["natrep_annex1AAA", "natrep_otherBBB", "orbit_obsAAA"]
