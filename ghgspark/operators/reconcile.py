@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ghgspark.functions import sum_or_null, sum_strict
 from ghgspark.operators.crosswalk import formula_terms
 from ghgspark.operators.normalize import DEFAULT_BASELINE, annualize, forward_fill, with_subtract_regime
+from ghgspark.session import checkpoint_root
 
 FORMULA = ["iso3_country", "target_sector", "inventory"]
 DEFAULT_YEARS = list(range(2015, 2024))
@@ -228,10 +229,14 @@ def term_availability(terms: DataFrame, filled: DataFrame, countries: DataFrame)
 
 
 class Reconciliation:
-    """The stages of one reconciliation run, built lazily from the raw tables.
-
-    Holding the stages together lets the reports share one plan for the
-    annual series and the fill (Spark reuses the identical exchanges).
+    """The stages of one reconciliation run, built from the raw tables.
+
+    Every stage derives from the filled annual series.  With
+    ``materialize`` the fill is computed once and written as a reliable
+    checkpoint to the session's shared checkpoint folder: later stages read
+    it instead of rescanning and re-aggregating the facts, and the lineage
+    is cut so a lost executor recomputes from the checkpoint, not from the
+    raw facts.  The fill is annual-grain, far smaller than the facts.
     """
 
     def __init__(
@@ -242,10 +247,15 @@ class Reconciliation:
         baseline: str = DEFAULT_BASELINE,
         years: Sequence[int] = DEFAULT_YEARS,
         cap: int | None = 2023,
+        materialize: bool = False,
     ):
         self.baseline = baseline
         self.years = list(years)
-        self.filled = forward_fill(annualize(facts), cap)
+        filled = forward_fill(annualize(facts), cap)
+        if materialize:
+            checkpoint_root(facts.sparkSession)
+            filled = filled.checkpoint()
+        self.filled = filled
         self.terms = formula_terms(formula_sheet)
         self.countries = countries
 
@@ -277,10 +287,8 @@ def reconcile(rec: Reconciliation, gas: str = "all", horizon: str = "100-year")
     rolled = rec.in_years(rec.rolled()).where(
         (F.col("horizon") == "100-year") & F.col("level").isin("gas", "total")
     )
-    base_keys = rolled.where(F.col("inventory") == rec.baseline).select("iso3_country", "target_sector").distinct()
-    out = rolled.join(rec.availability(), on=FORMULA).join(
-        base_keys, on=["iso3_country", "target_sector"], how="left_semi"
-    )
+    has_base = F.max(F.col("inventory") == rec.baseline).over(Window.partitionBy("iso3_country", "target_sector"))
+    out = rolled.withColumn("_base", has_base).where("_base").join(rec.availability(), on=FORMULA)
     return out.select(
         "inventory",
         "iso3_country",

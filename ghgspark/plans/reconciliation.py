@@ -27,7 +27,9 @@ SECTOR_GAS = "ch4"
 
 def _run(spark: SparkSession, root: str) -> rc.Reconciliation:
     t = Tables(spark, root)
-    return rc.Reconciliation(t.inventory_facts, t.formula_sheet, t.countries, BASELINE, YEARS, FILL_CAP)
+    return rc.Reconciliation(
+        t.inventory_facts, t.formula_sheet, t.countries, BASELINE, YEARS, FILL_CAP, materialize=True
+    )
 
 
 def sectors_with_gas_job(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ SCALE_DEFAULTS = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of datasets no longer referenced are removed by Spark.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
