@@ -417,3 +417,39 @@ def test_national_report_choice_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(normalize, "broadcast_if_small", lambda df: (df, False))
     fallback = sorted(r.reporting_entity + r.iso3_country for r in normalize.keep_own_national_report(rows, rows).collect())
     assert fallback == expected == ["natrep_annex1AAA", "natrep_otherBBB", "orbit_obsAAA"]
+
+
+def test_approximate_edges_stay_within_the_rank_band(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [float(rng.randint(-50_000, 50_000)) for _ in range(20_000)] + [0.0] * 500
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = dashboard.CHANGE_PROBABILITIES
+    edges = df.select(dashboard.quantile_edges(df, "v", probs, approximate=True).alias("e")).first().e
+    ordered = sorted(values)
+    n = len(ordered)
+    ranks = {}
+    for i, v in enumerate(ordered, start=1):
+        ranks.setdefault(v, []).append(i)
+    for p in probs:
+        target = p * n
+        ok = [e for e in edges if any(abs(r - target) <= 0.001 * n for r in ranks.get(e, []))]
+        assert ok, f"no edge within the rank band at p={p}"
+    assert edges == sorted(set(edges))
+
+
+def test_reports_are_written_per_target_sector_with_headers(spark, tmp_path):
+    import glob
+    import os
+
+    from ghgspark.plans.reconciliation import write_reconciliation_reports
+    from tests.conftest import data_dir
+
+    out = write_reconciliation_reports(spark, data_dir("sf0.01"), str(tmp_path / "reports"))
+    ratio_dirs = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "ratios", "target_sector=*")))
+    total_dirs = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "totals", "target_sector=*")))
+    assert ratio_dirs and ratio_dirs == total_dirs
+    first = sorted(glob.glob(os.path.join(out, "ratios", ratio_dirs[0], "*.csv")))[0]
+    with open(first) as fh:
+        assert fh.readline().strip().startswith("inventory,iso3_country,gas,horizon,data_available")
