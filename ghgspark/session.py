@@ -44,14 +44,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting points at storage every executor can reach.
-    Only when it is unset (a local session, a test) is a fresh folder made
-    and recorded in the session so that later calls agree.
+    On a cluster the setting must point at storage every executor can
+    reach; an unset setting there is an error, never a machine-local
+    folder.  Only a local session (a test, a laptop run) with the setting
+    unset gets a fresh folder, recorded in the session so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="ghgspark-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
