@@ -32,9 +32,7 @@ def explode_crosswalk(sheet: DataFrame, separator: str = LABEL_SEPARATOR) -> Dat
     latest = sheet.groupBy(*keys).agg(F.max_by("labels", "ord").alias("labels"), F.max("ord").alias("ord"))
     pattern = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in separator)
     exploded = latest.select(*keys, "ord", F.posexplode(F.split("labels", pattern)).alias("p", "label"))
-    return exploded.where(F.col("label") != "").select(
-        "scheme", "reporting_entity", "parent_sector", "subsector", "label", "ord", (F.col("p") + 1).alias("pos")
-    )
+    return exploded.where(F.col("label") != "").withColumn("pos", F.col("p") + 1).select(*CROSSWALK_COLUMNS)
 
 
 def resolve_labels(rows: DataFrame, target: str) -> DataFrame:

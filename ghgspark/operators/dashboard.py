@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ghgspark.functions import finite_or_null, no_decimals, short_scale, sum_or_zero, thousands, truncate_long
+from ghgspark.functions import no_decimals, short_scale, sum_or_zero, thousands, truncate_long
 from ghgspark.sources.schemas import SNAPSHOT_NUMERIC
 
 DEFAULT_GAS = "co2e_100yr"
@@ -537,8 +537,3 @@ def two_year_table(df: DataFrame, year: int, prev: int) -> DataFrame:
     )
     order = Window.orderBy(F.desc_nulls_last("emissions_y"), F.asc("iso3_country"))
     return out.withColumn("row_order", F.row_number().over(order))
-
-
-def finite_or_null_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace NaN and infinities by null in ``columns``."""
-    return df.select(*[finite_or_null(c).alias(c) if c in columns else F.col(c) for c in df.columns])
