@@ -8,7 +8,7 @@ bounded size and are broadcast to the fact scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgspark.operators.normalize import DEFAULT_BASELINE
@@ -20,21 +20,41 @@ OWN_SCHEME_INVENTORIES = ("histcomp", "carbud", "dailymon")
 CROSSWALK_COLUMNS = ["scheme", "reporting_entity", "parent_sector", "subsector", "label", "ord", "pos"]
 
 
-def explode_crosswalk(sheet: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
-    """One mapping row per label piece, at sector (null subsector) and subsector level.
+def crosswalk_pieces(sheet: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
+    """Every sheet row split into one row per label piece (no row is dropped).
 
-    Of several sheet rows for the same (scheme, entity, parent, subsector)
-    only the one with the highest ``ord`` is used.  Cells split on the exact
-    separator; pieces are kept as written and empty pieces are dropped;
-    ``pos`` is the piece's 1-based position in its cell.
+    Cells split on the exact separator; pieces are kept as written (no
+    trimming, case kept, a stray trailing comma stays part of its piece) and
+    empty pieces are dropped; ``pos`` is the piece's 1-based position in its
+    cell.  Sector-level rows have a null subsector.
     """
-    keys = ["scheme", "reporting_entity", "parent_sector", "subsector"]
-    latest = sheet.groupBy(*keys).agg(F.max_by("labels", "ord").alias("labels"), F.max("ord").alias("ord"))
     pattern = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in separator)
-    exploded = latest.select(*keys, "ord", F.posexplode(F.split("labels", pattern)).alias("p", "label"))
+    exploded = sheet.select(
+        "scheme", "reporting_entity", "parent_sector", "subsector", "ord",
+        F.posexplode(F.split("labels", pattern)).alias("p", "label"),
+    )
     return exploded.where(F.col("label") != "").withColumn("pos", F.col("p") + 1).select(*CROSSWALK_COLUMNS)
 
 
+def latest_per_node(pieces: DataFrame) -> DataFrame:
+    """Keep, per (scheme, entity, parent, subsector), only the pieces of the row with the highest ``ord``.
+
+    A node listed again later replaces its earlier list.  Idempotent, so it
+    may be applied to rows that are already reduced.
+    """
+    node = Window.partitionBy("scheme", "reporting_entity", "parent_sector", "subsector")
+    return pieces.withColumn("_top", F.max("ord").over(node)).where(F.col("ord") == F.col("_top")).drop("_top")
+
+
+def explode_crosswalk(sheet: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
+    """One mapping row per label piece of the latest row of each node, at sector and subsector level.
+
+    Of several sheet rows for the same (scheme, entity, parent, subsector)
+    only the one with the highest ``ord`` is used (see :func:`latest_per_node`).
+    """
+    return latest_per_node(crosswalk_pieces(sheet, separator))
+
+
 def resolve_labels(rows: DataFrame, target: str) -> DataFrame:
     """Last-wins resolution: per (entity, label) the ``target`` of the highest (ord, pos)."""
     return rows.groupBy("reporting_entity", "label").agg(
@@ -43,14 +63,17 @@ def resolve_labels(rows: DataFrame, target: str) -> DataFrame:
 
 
 def sector_rows(crosswalk: DataFrame, scheme: str) -> DataFrame:
-    return crosswalk.where((F.col("scheme") == scheme) & F.col("subsector").isNull())
+    """Latest sector-level pieces of one scheme."""
+    return latest_per_node(crosswalk.where((F.col("scheme") == scheme) & F.col("subsector").isNull()))
 
 
 def map_sectors(facts: DataFrame, crosswalk: DataFrame, scheme: str = "shared") -> DataFrame:
     """Add ``year`` and the common ``parent_sector`` through one scheme.
 
-    ``crosswalk`` is the output of :func:`explode_crosswalk`.  Labels match
-    exactly; unmapped rows keep a null parent; the row count never changes.
+    ``crosswalk`` holds label pieces (:func:`explode_crosswalk` or
+    :func:`crosswalk_pieces`); only each node's latest row counts.  Labels
+    match exactly; unmapped rows keep a null parent; the row count never
+    changes.
     """
     lookup = resolve_labels(sector_rows(crosswalk, scheme), "parent_sector").withColumnRenamed(
         "label", "original_inventory_sector"
@@ -71,7 +94,7 @@ def map_sectors(facts: DataFrame, crosswalk: DataFrame, scheme: str = "shared")
 
 def subsector_lookup(crosswalk: DataFrame, scheme: str = "shared", sector: str | None = None) -> DataFrame:
     """(entity, label) -> subsector; the parent filter comes before last-wins."""
-    rows = crosswalk.where((F.col("scheme") == scheme) & F.col("subsector").isNotNull())
+    rows = latest_per_node(crosswalk.where((F.col("scheme") == scheme) & F.col("subsector").isNotNull()))
     if sector is not None:
         rows = rows.where(F.col("parent_sector") == sector)
     return resolve_labels(rows, "subsector").withColumnRenamed("label", "original_inventory_sector")
@@ -100,6 +123,8 @@ def harmonize_lookup(crosswalk: DataFrame) -> DataFrame:
     """(entity, label) -> parent sector, each entity under its own scheme.
 
     Inventories with a scheme of their own use it; all others use 'shared'.
+    Every sheet row counts here (give :func:`crosswalk_pieces`): a label
+    listed under two parents takes the one of its highest (ord, pos).
     """
     own = F.col("reporting_entity").isin(*OWN_SCHEME_INVENTORIES)
     rows = crosswalk.where(
@@ -158,6 +183,7 @@ def comparison_coverage(
     joined to the resolved mappings.
     """
     node = ["scheme", "parent_sector", "subsector"]
+    crosswalk = latest_per_node(crosswalk)
     members = crosswalk.groupBy(*node).agg(F.array_sort(F.collect_set("reporting_entity")).alias("inventories"))
     members = members.select(
         *node,

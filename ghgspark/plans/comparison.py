@@ -27,9 +27,7 @@ LABELS_SECTOR = "power"
 
 
 def _harmonized(t: Tables, **kw) -> DataFrame:
-    return compare.harmonize(
-        t.inventory_facts, t.gas_gwp, crosswalk.explode_crosswalk(t.sector_crosswalk), **kw
-    )
+    return compare.harmonize(t.inventory_facts, t.gas_gwp, crosswalk.crosswalk_pieces(t.sector_crosswalk), **kw)
 
 
 def explode_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +91,7 @@ def compare_subsectors_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.compare_subsectors(
         t.inventory_facts,
         t.gas_gwp,
-        crosswalk.explode_crosswalk(t.sector_crosswalk),
+        crosswalk.crosswalk_pieces(t.sector_crosswalk),
         SUBSECTOR_OTHER,
         COMPARE_YEAR,
         alt_year=NATREP_OTHER_YEAR,
@@ -106,7 +104,7 @@ def compare_gases_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.compare_gases(
         t.inventory_facts,
         t.gas_gwp,
-        crosswalk.explode_crosswalk(t.sector_crosswalk),
+        crosswalk.crosswalk_pieces(t.sector_crosswalk),
         compare.NATIONAL_REPORT,
         COMPARE_YEAR,
         sector=GAS_SECTOR,
@@ -142,6 +140,17 @@ def sector_comparison_report_job(spark: SparkSession, root: str, out: str | None
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
+CROSSWALK_PIECES_SQL = """
+WITH pieces AS (
+  SELECT scheme, reporting_entity, parent_sector, subsector, ord,
+         unnest(string_split(labels, ', ')) AS label,
+         generate_subscripts(string_split(labels, ', '), 1) AS pos
+  FROM sector_crosswalk
+)
+SELECT scheme, reporting_entity, parent_sector, subsector, label, ord, pos
+FROM pieces WHERE label <> ''
+"""
+
 EXPLODE_CROSSWALK_SQL = """
 WITH latest AS (
   SELECT scheme, reporting_entity, parent_sector, subsector,
@@ -242,6 +251,7 @@ def harmonized_sql(inventories: list[str] | None = None, lulucf: bool = False) -
     )
     return f"""
   xw AS ({EXPLODE_CROSSWALK_SQL}),
+  xw_all AS ({CROSSWALK_PIECES_SQL}),
   annex1 AS (SELECT DISTINCT iso3_country FROM inventory_facts WHERE reporting_entity = 'natrep_annex1'),
   facts_own AS (
     SELECT * FROM inventory_facts
@@ -259,7 +269,7 @@ def harmonized_sql(inventories: list[str] | None = None, lulucf: bool = False) -
   ),
   h_lookup AS (
     SELECT reporting_entity, label, arg_max(parent_sector, ord * 100000 + pos) AS parent_sector
-    FROM xw
+    FROM xw_all
     WHERE subsector IS NULL AND (
       (reporting_entity IN ('histcomp', 'carbud', 'dailymon') AND scheme = reporting_entity)
       OR (reporting_entity NOT IN ('histcomp', 'carbud', 'dailymon') AND scheme = 'shared'))

@@ -453,3 +453,19 @@ def test_reports_are_written_per_target_sector_with_headers(spark, tmp_path):
     first = sorted(glob.glob(os.path.join(out, "ratios", ratio_dirs[0], "*.csv")))[0]
     with open(first) as fh:
         assert fh.readline().strip().startswith("inventory,iso3_country,gas,horizon,data_available")
+
+
+def test_repeated_node_rows_latest_list_versus_every_row(spark):
+    sheet = spark.createDataFrame(
+        [("shared", "g", "industry", None, "moved", 1), ("shared", "g", "waste", None, "w1, w2", 2),
+         ("shared", "g", "waste", None, "moved", 3)],
+        XW_SCHEMA,
+    )
+    rows = facts(spark, [("g", "X", lab, "co2", 1.0, 2020) for lab in ("moved", "w1", "w2")])
+    latest = {r.original_inventory_sector: r.parent_sector
+              for r in crosswalk.map_sectors(rows, crosswalk.explode_crosswalk(sheet)).collect()}
+    assert latest == {"moved": "waste", "w1": None, "w2": None}
+    gwp = spark.createDataFrame([("co2", "c", 1.0, 1.0, None)], GWP_SCHEMA)
+    h = compare.harmonize(rows, gwp, crosswalk.crosswalk_pieces(sheet))
+    every = {r.original_inventory_sector: r.parent_sector for r in h.where(F.col("gas") == "co2").collect()}
+    assert every == {"moved": "waste", "w1": "waste", "w2": "waste"}
