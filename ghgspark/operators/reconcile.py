@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ghgspark.functions import sum_or_null, sum_strict
 from ghgspark.operators.crosswalk import formula_terms
 from ghgspark.operators.normalize import DEFAULT_BASELINE, annualize, forward_fill, with_subtract_regime
-from ghgspark.session import checkpoint_root
+from ghgspark.sources.writers import write_partitioned
 
 FORMULA = ["iso3_country", "target_sector", "inventory"]
 DEFAULT_YEARS = list(range(2015, 2024))
@@ -253,8 +253,7 @@ class Reconciliation:
         self.years = list(years)
         filled = forward_fill(annualize(facts), cap)
         if materialize:
-            checkpoint_root(facts.sparkSession)
-            filled = filled.checkpoint()
+            filled = write_partitioned(facts.sparkSession, filled, "filled_series")
         self.filled = filled
         self.terms = formula_terms(formula_sheet)
         self.countries = countries
