@@ -164,23 +164,24 @@ def hotspots(df: DataFrame, year: int, prev: int) -> DataFrame:
     )
 
 
-def quantile_edges(df: DataFrame, column: str, probabilities: Sequence[float], approximate: bool) -> Column:
+def _quantiles(column: str, probabilities: Sequence[float], approximate: bool) -> Column:
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    if approximate:
-        q = F.percentile_approx(column, probs, 10000)
-    else:
-        q = F.percentile(column, probs)
-    return df.select(F.array_distinct(q.cast("array<double>"))).scalar()
+    q = F.percentile_approx(column, probs, 10000) if approximate else F.percentile(column, probs)
+    return F.array_distinct(q.cast("array<double>"))
+
+
+def quantile_edges(df: DataFrame, column: str, probabilities: Sequence[float], approximate: bool) -> Column:
+    """Bin edges of ``column`` as a scalar subquery: quantiles at ``probabilities``, duplicates merged."""
+    return df.select(_quantiles(column, probabilities, approximate)).scalar()
 
 
-def bin_index(value: Column, edges: Column, max_edges: int) -> Column:
+def bin_index(value: Column, edges: Column) -> Column:
     """Right-closed bin index of ``value``: edges below it minus one, at least 0.
 
-    The edges are a short array (one per probability), so the count is a
-    sum of per-edge comparisons; an edge past the array's end is null and
-    counts nothing.
+    ``edges`` must be a column (not a subquery): the count is a
+    higher-order function over the row's edge array.
     """
-    below = sum((F.when(F.get(edges, i) < value, 1).otherwise(0) for i in range(max_edges)), F.lit(0))
+    below = F.size(F.filter(edges, lambda e: e < value))
     return F.when(F.size(edges) >= 2, F.greatest(F.lit(0), below - 1))
 
 
@@ -189,24 +190,31 @@ def quantile_bins(hot: DataFrame, approximate: bool = False) -> DataFrame:
 
     Edges are exact linearly interpolated quantiles (``approximate`` uses a
     bounded-error sketch instead), duplicates merged; bins are right-closed
-    and the first also holds the minimum.  The edges are scalar subqueries
-    over the per-country rows, computed once and shipped to every task.
+    and the first also holds the minimum.  Both edge arrays come from one
+    scalar subquery over the per-country rows, attached once as a column
+    and read from there, so the subquery runs a single time.
     """
-    ce = quantile_edges(hot, "change", CHANGE_PROBABILITIES, approximate)
-    se = quantile_edges(hot, "emissions_year", SIZE_PROBABILITIES, approximate)
-    cbin = bin_index(F.col("change"), ce, len(CHANGE_PROBABILITIES))
-    sbin = bin_index(F.col("emissions_year"), se, len(SIZE_PROBABILITIES))
+    both = hot.select(
+        F.struct(
+            _quantiles("change", CHANGE_PROBABILITIES, approximate).alias("c"),
+            _quantiles("emissions_year", SIZE_PROBABILITIES, approximate).alias("s"),
+        )
+    ).scalar()
+    x = hot.withColumn("_edges", both)
+    ce, se = F.col("_edges.c"), F.col("_edges.s")
+    cbin = bin_index(F.col("change"), ce)
+    sbin = bin_index(F.col("emissions_year"), se)
     top_index = F.size(se) - 2
-    return hot.select(
+    return x.select(
         "iso3_country",
         "change",
-        cbin.alias("change_bin"),
+        cbin.cast("int").alias("change_bin"),
         F.get(ce, cbin).alias("change_lower"),
         F.get(ce, cbin + 1).alias("change_upper"),
         (F.get(ce, cbin + 1) > 0).alias("is_increase"),
         "emissions_year",
         (F.lit(TOP_SIZE_CLASS) - top_index + sbin).cast("int").alias("size_class"),
-    ).withColumn("change_bin", F.col("change_bin").cast("int"))
+    )
 
 
 def parse_point(geometry: Column) -> tuple[Column, Column]:

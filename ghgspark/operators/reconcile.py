@@ -251,7 +251,10 @@ class Reconciliation:
     ):
         self.baseline = baseline
         self.years = list(years)
-        filled = forward_fill(annualize(facts), cap)
+        annual = annualize(facts)
+        if materialize:
+            annual = write_partitioned(facts.sparkSession, annual, "annual_series")
+        filled = forward_fill(annual, cap)
         if materialize:
             filled = write_partitioned(facts.sparkSession, filled, "filled_series")
         self.filled = filled

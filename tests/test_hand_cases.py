@@ -299,7 +299,7 @@ def test_hotspots_need_both_years(spark):
 def test_quantile_edges_and_bins(spark):
     df = spark.createDataFrame([(float(v),) for v in [0, 0, 0, 1, 2, 10]], "v double")
     edges = dashboard.quantile_edges(df, "v", [0, 0.3, 0.5, 0.7, 1], approximate=False)
-    out = df.select("v", edges.alias("e")).withColumn("b", dashboard.bin_index(F.col("v"), F.col("e"), 5)).collect()
+    out = df.select("v", edges.alias("e")).withColumn("b", dashboard.bin_index(F.col("v"), F.col("e"))).collect()
     assert out[0].e == [0.0, 0.5, 1.5, 10.0]
     assert [r.b for r in sorted(out, key=lambda r: r.v)] == [0, 0, 0, 1, 2, 2]
 
