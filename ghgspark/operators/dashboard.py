@@ -366,7 +366,8 @@ def hierarchy_shares(df: DataFrame, year: int, path: str = "sector_subsector") -
         sum_or_zero(_v()).alias("value"), F.grouping_id().alias("gid")
     )
     level = F.when(F.col("gid") == 3, 0).when(F.col("gid") == 1, 1).otherwise(2)
-    agg = agg.withColumn("level", level)
+    agg = agg.withColumn("level", level).withColumn("_root", root)
+    root = F.col("_root")
     parent_value = F.max(F.when(F.col("level") == 1, F.col("value"))).over(Window.partitionBy("node1"))
     parent = F.when(F.col("level") == 2, parent_value).otherwise(root)
     share_of_parent = F.when(F.col("level") == 0, F.lit(1.0)).otherwise(
