@@ -30,6 +30,10 @@ def _harmonized(t: Tables, **kw) -> DataFrame:
     return compare.harmonize(t.inventory_facts, t.gas_gwp, crosswalk.crosswalk_pieces(t.sector_crosswalk), **kw)
 
 
+def _baseline_rows(t: Tables, **kw) -> DataFrame:
+    return compare.harmonize_baseline(t.inventory_facts, crosswalk.crosswalk_pieces(t.sector_crosswalk), **kw)
+
+
 def explode_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
     """Crosswalk workbook rows as one mapping row per native label."""
     return crosswalk.explode_crosswalk(Tables(spark, root).sector_crosswalk)
@@ -76,13 +80,14 @@ def compare_totals_latest_report_job(spark: SparkSession, root: str) -> DataFram
 
 def compare_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Per country, each inventory's CO2e per common sector the baseline has."""
-    return compare.compare_sectors(_harmonized(Tables(spark, root)), COMPARE_YEAR, alt_year=NATREP_OTHER_YEAR)
+    t = Tables(spark, root)
+    return compare.compare_sectors(_harmonized(t), COMPARE_YEAR, alt_year=NATREP_OTHER_YEAR, base=_baseline_rows(t))
 
 
 def compare_sectors_latest_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per country and common sector, sparse national reports at their latest year."""
     t = Tables(spark, root)
-    return compare.compare_sectors_latest_report(_harmonized(t), t.inventory_facts, COMPARE_YEAR)
+    return compare.compare_sectors_latest_report(_harmonized(t), t.inventory_facts, COMPARE_YEAR, base=_baseline_rows(t))
 
 
 def compare_subsectors_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +130,8 @@ def labels_across_years_job(spark: SparkSession, root: str) -> DataFrame:
 
 def world_sector_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     """World totals per inventory and common sector for the comparison year."""
-    return compare.world_sector_comparison(_harmonized(Tables(spark, root)), COMPARE_YEAR)
+    t = Tables(spark, root)
+    return compare.world_sector_comparison(_harmonized(t), COMPARE_YEAR, base=_baseline_rows(t))
 
 
 def sector_comparison_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -133,7 +139,8 @@ def sector_comparison_report_job(spark: SparkSession, root: str, out: str | None
 
     Returns the table as read back from its written location.
     """
-    table = compare.sector_comparison_table(_harmonized(Tables(spark, root)))
+    t = Tables(spark, root)
+    table = compare.sector_comparison_table(_harmonized(t), base=_baseline_rows(t))
     return write_partitioned(spark, table, "sector_comparison", ["year"], out=out)
 
 

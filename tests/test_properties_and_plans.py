@@ -125,3 +125,13 @@ def test_panel_cube_levels_agree_with_direct_sums(spark):
     assert joined.where(F.col("c").isNull() | F.col("d").isNull() | (F.abs(F.col("c") - F.col("d")) > 1e-6)).count() == 0
     per_set = cube.groupBy("place_level", "sector_level", "by_asset_type").count()
     assert per_set.count() == 18
+
+
+def test_baseline_rows_equal_the_baselines_harmonized_rows(t):
+    from ghgspark.operators import compare
+
+    pieces = crosswalk.crosswalk_pieces(t.sector_crosswalk)
+    full = compare.harmonize(t.inventory_facts, t.gas_gwp, pieces).where(F.col("reporting_entity") == "orbit_obs")
+    base = compare.harmonize_baseline(t.inventory_facts, pieces)
+    assert rows(full.collect()) == rows(base.collect())
+    assert base.count() > 0
