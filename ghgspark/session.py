@@ -27,17 +27,26 @@ SCALE_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ghgspark") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "ghgspark",
+    driver_memory: str | None = None,
+) -> SparkSession:
     """Create (or reuse) a session with the defaults the jobs are written for.
 
-    On a cluster the master and the shuffle partition count come from the
-    submit command; ``shuffle_partitions`` should then be sized so that one
-    shuffle partition holds roughly 128-256 MB.
+    On a cluster the master, memory and shuffle partition count come from
+    the submit command; ``shuffle_partitions`` should then be sized so that
+    one shuffle partition holds roughly 128-256 MB.  ``driver_memory`` only
+    takes effect when this call starts the JVM (in local mode the driver
+    runs every task).
     """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in SCALE_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
