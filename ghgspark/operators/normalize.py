@@ -96,8 +96,9 @@ def add_co2e(
 
     Plan: the facts are shuffled once, by K; the per-(K, gas) mean and the
     per-K CO2e then run inside that partitioning.  The per-inventory gas
-    sets come from a map-side partial aggregate (a few rows per task) and,
-    like the gas table, are bounded by the gas table and broadcast.
+    sets (one row per inventory, from a map-side partial aggregate) are
+    counted and broadcast when small, as they always are in practice;
+    the gas table is reference data and always broadcast.
     """
     if isinstance(on_unknown, str):
         modes: Mapping[str, str] = {"*": on_unknown}
@@ -151,8 +152,9 @@ def add_co2e(
             F.struct(F.lit("co2e_20yr").alias("gas"), F.col("co2e_20yr").alias("emissions_quantity")),
         ),
     )
+    small_sets, _ = broadcast_if_small(gas_sets)
     return (
-        per_key.join(F.broadcast(gas_sets), on="reporting_entity")
+        per_key.join(small_sets, on="reporting_entity")
         .select(*PERIOD_KEYS, F.inline(rows))
         .select(
             "reporting_entity",

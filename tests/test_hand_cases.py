@@ -469,3 +469,15 @@ def test_repeated_node_rows_latest_list_versus_every_row(spark):
     h = compare.harmonize(rows, gwp, crosswalk.crosswalk_pieces(sheet))
     every = {r.original_inventory_sector: r.parent_sector for r in h.where(F.col("gas") == "co2").collect()}
     assert every == {"moved": "waste", "w1": "waste", "w2": "waste"}
+
+
+def test_add_co2e_without_broadcasting_gas_sets(spark, monkeypatch):
+    df = facts(spark, [("i", "X", "s", "co2", 1.0, 2020), ("i", "X", "t", "ch4", 1.0, 2020), ("j", "X", "s", "n2o", 2.0, 2021)])
+    gwp = spark.createDataFrame(
+        [("co2", "c", 1.0, 1.0, None), ("ch4", "m", 80.0, 28.0, None), ("n2o", "n", 270.0, 265.0, None)], GWP_SCHEMA
+    )
+    want = sorted((r.reporting_entity, r.original_inventory_sector, r.gas, r.emissions_quantity) for r in normalize.add_co2e(df, gwp).collect())
+    monkeypatch.setattr(normalize, "broadcast_if_small", lambda d: (d, False))
+    got = sorted((r.reporting_entity, r.original_inventory_sector, r.gas, r.emissions_quantity) for r in normalize.add_co2e(df, gwp).collect())
+    assert got == want
+    assert ("j", "s", "co2e_100yr", 530.0) in got and ("i", "s", "ch4", 0.0) in got
