@@ -164,3 +164,30 @@ def test_zipped_inventory_csv(spark, tmp_path):
         facts, quarantine = ingest_inventory_archives(spark, str(folder), out)
         assert (facts.count(), quarantine.count()) == (4, 1)
     assert [r.reason for r in quarantine.collect()] == ["missing iso3_country"]
+
+
+def test_crosswalk_dictionaries_from_json(spark, tmp_path):
+    import json
+
+    from ghgspark.operators import crosswalk
+    from ghgspark.sources.crosswalk_json import read_sector_dictionary, read_subsector_dictionary
+
+    # Made-up mapping dictionaries in the nested shapes; "moved" is listed under two parents.
+    sectors = {"power": {"inv": ["p1", "moved"], "base": ["b1"]}, "waste": {"inv": ["w1", "moved", ""]}}
+    subsectors = {"shared": {"power": {"electricity": {"inv": ["p1"]}, "heat": {"inv": ["moved"]}}}}
+    (tmp_path / "sectors.json").write_text(json.dumps(sectors, indent=2))
+    (tmp_path / "subsectors.json").write_text(json.dumps(subsectors, indent=2))
+    pieces = read_sector_dictionary(spark, str(tmp_path / "sectors.json"))
+    got = sorted((r.reporting_entity, r.parent_sector, r.label, r.ord, r.pos) for r in pieces.collect())
+    assert got == [("base", "power", "b1", 2, 1), ("inv", "power", "moved", 1, 2), ("inv", "power", "p1", 1, 1),
+                   ("inv", "waste", "moved", 3, 2), ("inv", "waste", "w1", 3, 1)]
+    rows = spark.createDataFrame(
+        [("inv", "X", lab, "co2", 1.0, "tonnes", dt.datetime(2020, 1, 1), dt.datetime(2020, 12, 31), "annual", None, None)
+         for lab in ("p1", "moved", "w1")],
+        INVENTORY_FACTS,
+    )
+    mapped = {r.original_inventory_sector: r.parent_sector for r in crosswalk.map_sectors(rows, pieces).collect()}
+    assert mapped == {"p1": "power", "moved": "waste", "w1": "waste"}
+    subs = read_subsector_dictionary(spark, str(tmp_path / "subsectors.json"))
+    sub_map = {r.original_inventory_sector: r.subsector for r in crosswalk.map_subsectors(rows, subs).collect()}
+    assert sub_map == {"p1": "electricity", "moved": "heat", "w1": None}
