@@ -47,11 +47,18 @@ def write_csv_report(
     """Write a CSV download with a header, one folder per partition value.
 
     With ``sort_by`` the rows are range-partitioned and sorted, so the part
-    files read in order.  Returns the folder written.
+    files read in order.  Strings are written byte for byte (Spark's CSV
+    writer would otherwise trim their leading and trailing spaces).
+    Returns the folder written.
     """
     path = out or new_work_dir(spark, name)
     data = df.orderBy(*sort_by) if sort_by else df
-    writer = data.write.mode("overwrite").option("header", True)
+    writer = (
+        data.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -191,3 +191,27 @@ def test_crosswalk_dictionaries_from_json(spark, tmp_path):
     subs = read_subsector_dictionary(spark, str(tmp_path / "subsectors.json"))
     sub_map = {r.original_inventory_sector: r.subsector for r in crosswalk.map_subsectors(rows, subs).collect()}
     assert sub_map == {"p1": "electricity", "moved": "heat", "w1": None}
+
+
+def test_tables_read_from_csv_folders(spark, tmp_path):
+    from ghgspark.operators import normalize
+    from ghgspark.sources.tables import Tables
+    from tests.conftest import data_dir
+
+    parquet = Tables(spark, data_dir("sf0.001"))
+    for name in ("inventory_facts", "gas_gwp"):
+        getattr(parquet, name).write.option("header", True).csv(str(tmp_path / f"{name}.csv"))
+    csv = Tables(spark, str(tmp_path), fmt="csv")
+    assert csv.inventory_facts.schema == parquet.inventory_facts.schema
+    from_csv = sorted(map(tuple, normalize.add_co2e(csv.inventory_facts, csv.gas_gwp).collect()))
+    from_parquet = sorted(map(tuple, normalize.add_co2e(parquet.inventory_facts, parquet.gas_gwp).collect()))
+    assert from_csv == from_parquet
+
+
+def test_csv_reports_keep_spaces(spark, tmp_path):
+    from ghgspark.sources.writers import read_csv_report, write_csv_report
+
+    df = spark.createDataFrame([(" padded ", "a  b", None)], "x string, y string, z string")
+    path = write_csv_report(spark, df, "spaces", out=str(tmp_path / "r"))
+    back = read_csv_report(spark, path, df.schema).collect()
+    assert [(r.x, r.y, r.z) for r in back] == [(" padded ", "a  b", None)]
