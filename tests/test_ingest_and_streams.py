@@ -215,3 +215,14 @@ def test_csv_reports_keep_spaces(spark, tmp_path):
     path = write_csv_report(spark, df, "spaces", out=str(tmp_path / "r"))
     back = read_csv_report(spark, path, df.schema).collect()
     assert [(r.x, r.y, r.z) for r in back] == [(" padded ", "a  b", None)]
+
+
+def test_command_line_runner(spark, tmp_path, capsys):
+    from ghgspark.__main__ import main
+    from tests.conftest import data_dir
+
+    assert main(["--list"]) == 0
+    assert "compare_sectors" in capsys.readouterr().out.split()
+    out = str(tmp_path / "hot")
+    assert main(["hotspots", data_dir("sf0.01"), out, "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(out).count() >= 0
