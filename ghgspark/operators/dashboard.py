@@ -437,6 +437,22 @@ def subsector_leaders(df: DataFrame, year: int, k: int = 10) -> DataFrame:
     )
 
 
+def leaders_table(leaders: DataFrame, k: int, group: Sequence[str], total: str) -> DataFrame:
+    """Wide leaders table: one row per group, one ``rank_<n>`` label column per rank 1..k.
+
+    Tied countries share a rank; the wide form shows the one with the lowest
+    country code there, and the rank after a tie stays empty (the long form
+    keeps every tied row).  The explicit rank list spares Spark a job to
+    find the pivot values.
+    """
+    wide = (
+        leaders.groupBy(*group, total)
+        .pivot("rank", list(range(1, k + 1)))
+        .agg(F.min_by("label", "iso3_country"))
+    )
+    return wide.select(*group, total, *[F.col(str(r)).alias(f"rank_{r}") for r in range(1, k + 1)])
+
+
 def country_sector_change(df: DataFrame, year: int, prev: int) -> DataFrame:
     """Change and growth per country and sector (and 'all sectors') between two years.
 

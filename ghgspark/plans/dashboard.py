@@ -137,6 +137,12 @@ def sector_leaders_job(spark: SparkSession, root: str) -> DataFrame:
     return D.sector_leaders(snapshot_rows(spark, root), YEAR, LEADERS_K)
 
 
+def sector_leaders_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top countries per sector as the wide table: one label column per rank."""
+    leaders = D.sector_leaders(snapshot_rows(spark, root), YEAR, LEADERS_K)
+    return D.leaders_table(leaders, LEADERS_K, ["sector"], "group_total")
+
+
 def subsector_leaders_job(spark: SparkSession, root: str) -> DataFrame:
     """Top countries per sector and subsector."""
     return D.subsector_leaders(snapshot_rows(spark, root), YEAR, LEADERS_K)
@@ -524,6 +530,13 @@ SECTOR_LEADERS_SQL = _leaders_sql(
     "CAST(trunc(net) AS BIGINT)",
 )
 
+SECTOR_LEADERS_TABLE_SQL = f"""
+WITH l AS ({SECTOR_LEADERS_SQL})
+SELECT sector, group_total,
+       {", ".join(f"arg_min(label, iso3_country) FILTER (WHERE rank = {r}) AS rank_{r}" for r in range(1, LEADERS_K + 1))}
+FROM l GROUP BY sector, group_total
+"""
+
 SUBSECTOR_LEADERS_SQL = _leaders_sql(
     f"""SELECT sector, subsector, iso3_country, country, coalesce(sum(emissions_quantity), 0) AS emissions_quantity
         FROM df WHERE year = {YEAR} GROUP BY ALL""",

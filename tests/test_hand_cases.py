@@ -481,3 +481,11 @@ def test_add_co2e_without_broadcasting_gas_sets(spark, monkeypatch):
     got = sorted((r.reporting_entity, r.original_inventory_sector, r.gas, r.emissions_quantity) for r in normalize.add_co2e(df, gwp).collect())
     assert got == want
     assert ("j", "s", "co2e_100yr", 530.0) in got and ("i", "s", "ch4", 0.0) in got
+
+
+def test_wide_leaders_show_the_lowest_code_on_a_tie(spark):
+    df = snap(spark, [("B", "s", 2020, 60.0), ("A", "s", 2020, 60.0), ("C", "s", 2020, 40.0)])
+    leaders = dashboard.sector_leaders(df, 2020, k=3)
+    wide = {r.sector: r for r in dashboard.leaders_table(leaders, 3, ["sector"], "group_total").collect()}
+    row = wide["s"]
+    assert (row.group_total, row.rank_1, row.rank_2, row.rank_3) == (160, "a (38%)", None, "c (25%)")
