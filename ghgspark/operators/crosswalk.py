@@ -173,6 +173,19 @@ def formula_terms(sheet: DataFrame, overrides: DataFrame | None = None) -> DataF
     )
 
 
+def inventory_sector_options(crosswalk: DataFrame) -> DataFrame:
+    """Per scheme and inventory: the common sectors and subsectors it can be compared on.
+
+    Sorted distinct names from each node's latest row; the inverse view of
+    :func:`comparison_coverage`.
+    """
+    rows = latest_per_node(crosswalk)
+    return rows.groupBy("scheme", "reporting_entity").agg(
+        F.array_sort(F.collect_set("parent_sector")).alias("sectors"),
+        F.array_sort(F.collect_set("subsector")).alias("subsectors"),
+    )
+
+
 def comparison_coverage(
     crosswalk: DataFrame, facts: DataFrame, baseline: str = DEFAULT_BASELINE
 ) -> DataFrame:

@@ -50,6 +50,11 @@ def comparison_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return crosswalk.comparison_coverage(crosswalk.explode_crosswalk(t.sector_crosswalk), t.inventory_facts)
 
 
+def inventory_sector_options_job(spark: SparkSession, root: str) -> DataFrame:
+    """Common sectors and subsectors offered per scheme and inventory."""
+    return crosswalk.inventory_sector_options(crosswalk.explode_crosswalk(Tables(spark, root).sector_crosswalk))
+
+
 def map_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row with its year and common parent sector (shared scheme)."""
     t = Tables(spark, root)
@@ -221,6 +226,14 @@ FROM members m LEFT JOIN reached r
  AND m.subsector IS NOT DISTINCT FROM r.subsector
 """
 
+INVENTORY_SECTOR_OPTIONS_SQL = f"""
+WITH xw AS ({EXPLODE_CROSSWALK_SQL})
+SELECT scheme, reporting_entity, list_sort(list(DISTINCT parent_sector)) AS sectors,
+       coalesce(list_sort(list(DISTINCT subsector) FILTER (WHERE subsector IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS subsectors
+FROM xw GROUP BY ALL
+"""
+
 MAP_SECTORS_SQL = f"""
 WITH xw AS ({EXPLODE_CROSSWALK_SQL}),
 lookup AS (
