@@ -10,6 +10,8 @@ from ghgspark.operators.dashboard import FORESTRY
 from ghgspark.sources.schemas import CITY_GAS_COLUMNS
 
 CITY_KEY_COLUMNS = ["row_id", "city_id", "continent_ct", "country", "iso3_country", "name", "sector", "asset_type", "year"]
+
+
 def _v() -> Column:
     return F.col("emissions_quantity")
 

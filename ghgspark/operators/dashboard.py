@@ -32,6 +32,7 @@ DEFAULT_SIZE = 5
 POINT_NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 POINT_PATTERN = rf"^POINT \(({POINT_NUMBER}) ({POINT_NUMBER})\)$"
 
+
 def _v() -> Column:
     return F.col("emissions_quantity")
 

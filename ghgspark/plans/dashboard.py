@@ -625,6 +625,7 @@ SELECT *, CAST(row_number() OVER (ORDER BY emissions_y DESC NULLS LAST, iso3_cou
 _CLEAN = "CAST(trunc(CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN 0 ELSE {v} END) AS BIGINT)"
 _ASSET_KEY = "iso3_country, sector, subsector, asset_type, asset_name, asset_id"
 
+
 def _asset_history_sql(measure: str) -> str:
     return f"""
 WITH a AS ({ASSETS_SQL}),

@@ -110,6 +110,7 @@ SELECT reporting_entity, iso3_country, original_inventory_sector, gas, emissions
 FROM filled
 """
 
+
 def restated_co2e_sql(source: str, drop_unknown: str) -> str:
     """SQL for the dense per-gas restatement of ``source`` rows with recomputed CO2e.
 
