@@ -75,24 +75,13 @@ def panel_cube(snapshot: DataFrame) -> DataFrame:
     )
     place_level = F.when(F.col("g_cont") == 1, "world").when(F.col("g_ctry") == 1, "continent").otherwise("country")
     sector_level = F.when(F.col("g_sec") == 1, "all").when(F.col("g_sub") == 1, "sector").otherwise("subsector")
-    return agg.select(
-        "gas",
-        "snapshot",
-        "year",
-        place_level.alias("place_level"),
-        "continent_ct",
-        "iso3_country",
-        "country",
-        sector_level.alias("sector_level"),
-        "sector",
-        "subsector",
-        (F.col("g_at") == 0).alias("by_asset_type"),
-        "asset_type",
-        "emissions_quantity",
-        "activity",
-        "capacity",
-        "n_rows",
-    )
+    return agg.withColumns(
+        {
+            "place_level": place_level,
+            "sector_level": sector_level,
+            "by_asset_type": F.col("g_at") == 0,
+        }
+    ).select(*CUBE_COLUMNS)
 
 
 def asset_extract(assets: DataFrame) -> DataFrame:
@@ -111,3 +100,38 @@ def city_extract(city_facts: DataFrame) -> DataFrame:
         .agg(sum_or_zero("emissions_quantity").alias("emissions_quantity"))
         .select(*keys, "sector", "emissions_quantity")
     )
+
+
+def trend_from_cube(
+    cube: DataFrame,
+    gas: str,
+    snapshot: str,
+    year: int,
+    place_level: str = "world",
+    place: str | None = None,
+    sector: str | None = None,
+) -> DataFrame:
+    """The sector-trend panel read from the panel cube instead of the snapshot.
+
+    ``place`` is a continent (``place_level='continent'``) or a country code
+    (``'country'``); with ``sector`` the rows are its subsectors.  Reads only
+    the cube partition of one gas and release.
+    """
+    rows = cube.where(
+        (F.col("gas") == gas)
+        & (F.col("snapshot") == snapshot)
+        & (F.col("year") <= year)
+        & (F.col("place_level") == place_level)
+        & ~F.col("by_asset_type")
+    )
+    if place_level == "continent":
+        rows = rows.where(F.col("continent_ct") == place)
+    elif place_level == "country":
+        rows = rows.where(F.col("iso3_country") == place)
+    if sector is None:
+        rows = rows.where(F.col("sector_level") == "sector")
+        subsector = F.lit(None).cast("string")
+    else:
+        rows = rows.where((F.col("sector_level") == "subsector") & (F.col("sector") == sector))
+        subsector = F.col("subsector")
+    return rows.select("year", "sector", subsector.alias("subsector"), "emissions_quantity")

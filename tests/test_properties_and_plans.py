@@ -135,3 +135,19 @@ def test_baseline_rows_equal_the_baselines_harmonized_rows(t):
     base = compare.harmonize_baseline(t.inventory_facts, pieces)
     assert rows(full.collect()) == rows(base.collect())
     assert base.count() > 0
+
+
+def test_trend_read_from_the_cube_equals_the_direct_panel(spark):
+    from ghgspark.operators import extracts
+
+    snap = Tables(spark, data_dir("sf0.1")).sector_snapshot
+    newest = snap.where(F.col("gas") == "co2e_100yr").agg(F.max("snapshot")).first()[0]
+    cube = extracts.panel_cube(snap)
+    df = dashboard.latest_release(snap)
+    direct = rows(dashboard.sector_trend(df, 2023).collect())
+    assert rows(extracts.trend_from_cube(cube, "co2e_100yr", newest, 2023).collect()) == direct
+    country = df.select("iso3_country").first()[0]
+    sector = df.select("sector").first()[0]
+    direct_c = rows(dashboard.sector_trend(dashboard.scope(df, iso3_country=country), 2023, sector).collect())
+    from_cube = extracts.trend_from_cube(cube, "co2e_100yr", newest, 2023, "country", country, sector)
+    assert rows(from_cube.collect()) == direct_c
