@@ -157,6 +157,11 @@ def term_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
     return rc.term_breakdown(_run(spark, root), "co2e", "100-year")
 
 
+def methane_term_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per formula, each term's methane series at 100 years and the methane subtotal."""
+    return rc.term_breakdown(_run(spark, root), "ch4", "100-year")
+
+
 def gas_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
     """Per formula, gas subtotals and the CO2e total under both horizons."""
     return rc.gas_breakdown(_run(spark, root), "both")
@@ -359,6 +364,34 @@ SELECT iso3_country, target_sector, inventory, role, source, label, year, emissi
 FROM t2
 """
 
+METHANE_TERM_BREAKDOWN_SQL = f"""
+WITH {RECONCILIATION_CTES},
+t0 AS (
+  SELECT iso3_country, target_sector, inventory, source, label, year,
+         nullif(sum(emissions_quantity), 0) AS emissions_quantity, max(last_true_year) AS last_true_year
+  FROM expanded WHERE gas = 'ch4' AND horizon = '100-year' AND year BETWEEN {_Y0} AND {_Y1}
+  GROUP BY iso3_country, target_sector, inventory, source, label, year
+),
+t1 AS (
+  SELECT *, CASE
+      WHEN NOT bool_or(emissions_quantity IS NOT NULL) OVER (
+          PARTITION BY iso3_country, target_sector, inventory, source, label) THEN 'empty'
+      WHEN source = inventory THEN 'addition' ELSE 'subtraction' END AS role
+  FROM t0
+  UNION ALL
+  SELECT iso3_country, target_sector, inventory, NULL, NULL, year, nullif(emissions_quantity, 0),
+         last_true_year, 'total'
+  FROM rolled WHERE level = 'gas' AND gas = 'ch4' AND horizon = '100-year' AND year BETWEEN {_Y0} AND {_Y1}
+),
+t2 AS (
+  SELECT * FROM t1 WHERE inventory <> '{BASELINE}' OR (iso3_country, target_sector, inventory) IN (
+    SELECT (iso3_country, target_sector, inventory) FROM t1 WHERE emissions_quantity IS NOT NULL)
+)
+SELECT iso3_country, target_sector, inventory, role, source, label, year, emissions_quantity,
+       year > last_true_year AS is_filled
+FROM t2
+"""
+
 GAS_BREAKDOWN_SQL = f"WITH {RECONCILIATION_CTES} SELECT * FROM gas_breakdown"
 
 ISOLATED_POINTS_SQL = f"""
