@@ -226,3 +226,44 @@ def test_command_line_runner(spark, tmp_path, capsys):
     out = str(tmp_path / "hot")
     assert main(["hotspots", data_dir("sf0.01"), out, "--format", "csv"]) == 0
     assert spark.read.option("header", True).csv(out).count() >= 0
+
+
+def test_running_stream_picks_up_new_files_and_restarts_cleanly(spark, tmp_path):
+    from ghgspark.streaming.inventory_ingest import read_ingested, start_inventory_ingest
+
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_facts(spark, os.path.join(src, "day1"), [fact("a"), fact("a", country=None)])
+    queries = start_inventory_ingest(spark, src, out, ck, available_now=False, processing_time="1 second")
+    for q in queries:
+        q.processAllAvailable()
+    write_facts(spark, os.path.join(src, "day2"), [fact("b"), fact("b")])
+    for q in queries:
+        q.processAllAvailable()
+    for q in queries:
+        q.stop()
+    facts, quarantine = read_ingested(spark, out)
+    assert (facts.count(), quarantine.count()) == (3, 1)
+    queries = start_inventory_ingest(spark, src, out, ck, available_now=False, processing_time="1 second")
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    facts, quarantine = read_ingested(spark, out)
+    assert (facts.count(), quarantine.count()) == (3, 1)
+
+
+def test_written_tables_are_partitioned(spark, tmp_path):
+    import glob
+
+    from ghgspark.plans import comparison, dashboard
+    from tests.conftest import data_dir
+
+    out = str(tmp_path / "cmp")
+    table = comparison.sector_comparison_report_job(spark, data_dir("sf0.01"), out)
+    years = sorted(int(p.split("=")[1]) for p in glob.glob(os.path.join(out, "year=*")))
+    assert years and years == sorted(r.year for r in table.select("year").distinct().collect())
+    ext = str(tmp_path / "ext")
+    cube = dashboard.dashboard_extracts_job(spark, data_dir("sf0.01"), ext)
+    assert glob.glob(os.path.join(ext, "panels", "gas=*", "snapshot=*"))
+    assert glob.glob(os.path.join(ext, "assets", "gas=*", "snapshot=*"))
+    assert glob.glob(os.path.join(ext, "cities", "gas=*"))
+    assert cube.where(F.col("place_level") == "world").count() > 0
