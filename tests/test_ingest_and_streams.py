@@ -267,3 +267,21 @@ def test_written_tables_are_partitioned(spark, tmp_path):
     assert glob.glob(os.path.join(ext, "assets", "gas=*", "snapshot=*"))
     assert glob.glob(os.path.join(ext, "cities", "gas=*"))
     assert cube.where(F.col("place_level") == "world").count() > 0
+
+
+def test_city_downloads_are_written_with_headers(spark, tmp_path):
+    import glob
+
+    from ghgspark.plans import dashboard
+    from tests.conftest import data_dir
+
+    out = dashboard.write_city_download(spark, data_dir("sf0.01"), str(tmp_path / "cities"))
+    for part, first_columns in (("cities", "city_id,name,iso3_country,sector,year"), ("city_sectors", "city_id,name,iso3_country,sector,year")):
+        files = sorted(glob.glob(os.path.join(out, part, "*.csv")))
+        assert files
+        with open(files[0]) as fh:
+            assert fh.readline().startswith(first_columns)
+    per_city = dashboard.read_csv_report(spark, os.path.join(out, "cities"), dashboard.CITY_TABLE_SCHEMA)
+    assert per_city.where(F.col("sector").isNotNull()).count() == 0
+    per_sector = dashboard.read_csv_report(spark, os.path.join(out, "city_sectors"), dashboard.CITY_TABLE_SCHEMA)
+    assert per_sector.where(F.col("sector").isNull()).count() == 0
