@@ -27,6 +27,21 @@ def load_city_facts(keys: DataFrame, gases: DataFrame) -> DataFrame:
     return joined.unpivot(CITY_KEY_COLUMNS, CITY_GAS_COLUMNS, "gas", "emissions_quantity")
 
 
+def city_gas_rows(keys: DataFrame, gases: DataFrame, gas: str = "co2e_100yr") -> DataFrame:
+    """The rows of :func:`load_city_facts` for one gas, without unfolding the other three.
+
+    Only that gas column is read from the measures and no row is expanded,
+    so a one-gas city table reads a quarter of the measures and a quarter
+    of the rows.
+    """
+    if gas not in CITY_GAS_COLUMNS:
+        raise ValueError(f"gas must be one of {CITY_GAS_COLUMNS}, not {gas!r}")
+    measures = gases.select("row_id", F.col(gas).alias("emissions_quantity"))
+    return keys.join(measures, on="row_id", how="left").select(
+        *CITY_KEY_COLUMNS, F.lit(gas).alias("gas"), "emissions_quantity"
+    )
+
+
 def city_table(facts: DataFrame, year: int, gas: str = "co2e_100yr", by_sector: bool = False) -> DataFrame:
     """Yearly emissions per city (or city and sector) up to ``year``, with a sort value.
 

@@ -46,6 +46,12 @@ def city_facts(spark: SparkSession, root: str) -> DataFrame:
     return C.load_city_facts(t.city_keys, t.city_gases)
 
 
+def city_rows(spark: SparkSession, root: str) -> DataFrame:
+    """City rows of the standard gas only (no unpivot of the other gases)."""
+    t = Tables(spark, root)
+    return C.city_gas_rows(t.city_keys, t.city_gases, GAS)
+
+
 def scope_job(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot selection without forestry and land use."""
     return D.scope(snapshot_rows(spark, root), ex_forestry=True)
@@ -220,7 +226,7 @@ CITY_TABLE_SCHEMA = T.StructType(
 
 def city_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly emissions per city, written as a CSV download sorted by the current year."""
-    table = C.city_table(city_facts(spark, root), CITY_YEAR, GAS)
+    table = C.city_table(city_rows(spark, root), CITY_YEAR, GAS)
     path = write_csv_report(
         spark, table, "city_table", sort_by=[F.desc_nulls_last("sort_value"), "city_id", "year"]
     )
@@ -229,7 +235,7 @@ def city_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 def city_sector_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Yearly emissions per city and sector, written as the second city download."""
-    table = C.city_table(city_facts(spark, root), CITY_YEAR, GAS, by_sector=True)
+    table = C.city_table(city_rows(spark, root), CITY_YEAR, GAS, by_sector=True)
     path = write_csv_report(
         spark, table, "city_sector_table", sort_by=[F.desc_nulls_last("sort_value"), "city_id", "sector", "year"]
     )
@@ -250,7 +256,7 @@ def busiest_city(facts: DataFrame) -> DataFrame:
 
 def city_sector_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """The city page trend for the city with the most rows."""
-    facts = city_facts(spark, root)
+    facts = city_rows(spark, root)
     rows = facts.where((F.col("gas") == GAS) & (F.col("year") <= CITY_YEAR)).join(
         F.broadcast(busiest_city(facts)), on=["name", "iso3_country"], how="left_semi"
     )
@@ -260,7 +266,7 @@ def city_sector_trend_job(spark: SparkSession, root: str) -> DataFrame:
 def write_city_download(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Both city downloads (per city, per city and sector) as CSV with headers."""
     path = out or new_work_dir(spark, "city_download")
-    facts = city_facts(spark, root)
+    facts = city_rows(spark, root)
     order = [F.desc_nulls_last("sort_value"), "city_id", "year"]
     write_csv_report(spark, C.city_table(facts, CITY_YEAR, GAS), "cities", out=os.path.join(path, "cities"), sort_by=order)
     write_csv_report(

@@ -151,3 +151,12 @@ def test_trend_read_from_the_cube_equals_the_direct_panel(spark):
     direct_c = rows(dashboard.sector_trend(dashboard.scope(df, iso3_country=country), 2023, sector).collect())
     from_cube = extracts.trend_from_cube(cube, "co2e_100yr", newest, 2023, "country", country, sector)
     assert rows(from_cube.collect()) == direct_c
+
+
+@pytest.mark.parametrize("gas", ["co2e_100yr", "ch4"])
+def test_one_gas_city_rows_equal_the_unpivoted_rows(t, gas):
+    full = cities.load_city_facts(t.city_keys, t.city_gases).where(F.col("gas") == gas)
+    one = cities.city_gas_rows(t.city_keys, t.city_gases, gas)
+    assert one.columns == full.columns
+    assert rows(one.collect()) == rows(full.collect())
+    assert "Expand" not in plan_of(one)
