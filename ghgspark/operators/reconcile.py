@@ -13,7 +13,7 @@ partitioning by ``F`` spreads the work evenly however skewed the facts are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,21 +109,23 @@ def apply_terms(filled: DataFrame, terms: DataFrame, countries: DataFrame) -> Da
     )
 
 
-def _factor(horizon: str) -> Column:
-    factors = HORIZON_FACTORS[horizon]
+def _factor(factors: Mapping[str, float]) -> Column:
     expr = F.lit(1.0)
     for gas, factor in factors.items():
-        expr = F.when(F.col("gas") == gas, F.lit(factor)).otherwise(expr)
+        expr = F.when(F.col("gas") == gas, F.lit(float(factor))).otherwise(expr)
     return expr
 
 
-def expand_horizons(applied: DataFrame) -> DataFrame:
-    """Three rows per term row: raw tonnes, 100-year and 20-year CO2e.
+def expand_horizons(applied: DataFrame, factors: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """One row per term row and horizon: raw tonnes, 100-year and 20-year CO2e.
 
-    Done with an in-row array and ``inline`` -- no join, no shuffle.
+    ``factors`` maps each horizon to its per-gas factors (gases not listed
+    weigh 1); by default the fixed reconciliation factors.  Done with an
+    in-row array and ``inline`` -- no join, no shuffle.
     """
+    chosen = HORIZON_FACTORS if factors is None else factors
     versions = F.array(
-        *[F.struct(F.lit(h).alias("horizon"), _factor(h).alias("factor")) for h in ("none", "100-year", "20-year")]
+        *[F.struct(F.lit(h).alias("horizon"), _factor(f).alias("factor")) for h, f in chosen.items()]
     )
     cols = [c for c in applied.columns if c != "emissions_quantity"]
     return applied.select(*cols, "emissions_quantity", F.inline(versions)).select(

@@ -489,3 +489,10 @@ def test_wide_leaders_show_the_lowest_code_on_a_tie(spark):
     wide = {r.sector: r for r in dashboard.leaders_table(leaders, 3, ["sector"], "group_total").collect()}
     row = wide["s"]
     assert (row.group_total, row.rank_1, row.rank_2, row.rank_3) == (160, "a (38%)", None, "c (25%)")
+
+
+def test_expand_horizons_takes_other_factors(spark):
+    applied = spark.createDataFrame([("X", "t", "i", "i", "l", 1, "n2o", "tonnes", 2020, 2.0, 2020, False)], APPLIED)
+    custom = {"none": {}, "100-year": {"n2o": 273.0}}
+    got = {r.horizon: r.emissions_quantity for r in reconcile.expand_horizons(applied, custom).collect()}
+    assert got == {"none": 2.0, "100-year": 546.0}
