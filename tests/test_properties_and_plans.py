@@ -160,3 +160,50 @@ def test_one_gas_city_rows_equal_the_unpivoted_rows(t, gas):
     assert one.columns == full.columns
     assert rows(one.collect()) == rows(full.collect())
     assert "Expand" not in plan_of(one)
+
+
+def _bracket_groups(text):
+    groups, depth, start = [], 0, None
+    for i, ch in enumerate(text):
+        if ch == "[":
+            if depth == 0:
+                start = i
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                groups.append(text[start + 1 : i])
+    return groups
+
+
+def _has_unpartitioned_window(plan: str) -> bool:
+    """A window printed with no partition list: ``Window [exprs], [order]`` or ``Window [exprs]``."""
+    for line in plan.split("\n"):
+        idx = line.find("Window [")
+        if idx < 0:
+            continue
+        groups = _bracket_groups(line[idx + len("Window ") :])
+        if len(groups) == 1 or (len(groups) == 2 and (" ASC" in groups[1] or " DESC" in groups[1])):
+            return True
+    return False
+
+
+# Jobs that number or compare aggregated rows in one partition, each bounded by
+# construction: k rows, a leaders list, sectors x asset types, or countries.
+BOUNDED_GLOBAL_WINDOWS = {
+    "biggest_movers_job",
+    "change_leaders_job",
+    "sector_by_asset_type_job",
+    "top_assets_job",
+    "top_countries_job",
+    "two_year_table_job",
+}
+
+
+def test_unpartitioned_windows_only_over_bounded_rows(spark):
+    found = {
+        job.__name__
+        for job in BATCH_JOBS
+        if _has_unpartitioned_window(plan_of(job(spark, data_dir("sf0.001"))))
+    }
+    assert found == BOUNDED_GLOBAL_WINDOWS
