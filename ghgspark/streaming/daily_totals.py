@@ -52,9 +52,10 @@ def start_daily_totals(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the roll-up; each micro-batch overwrites ``out`` with the current totals."""
-    state = daily_totals_state(read_inventory_stream(spark, source, glob, max_files=max_files))
+    state = daily_totals_state(read_inventory_stream(spark, source, glob, fmt=fmt, max_files=max_files))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish_totals(batch).write.mode("overwrite").parquet(out)
