@@ -26,14 +26,16 @@ def crosswalk_pieces(sheet: DataFrame, separator: str = LABEL_SEPARATOR) -> Data
     Cells split on the exact separator; pieces are kept as written (no
     trimming, case kept, a stray trailing comma stays part of its piece) and
     empty pieces are dropped; ``pos`` is the piece's 1-based position in its
-    cell.  Sector-level rows have a null subsector.
+    cell.  Sector-level rows have a null subsector.  A sheet row listed twice
+    (an exact copy) yields its pieces once.
     """
     pattern = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in separator)
     exploded = sheet.select(
         "scheme", "reporting_entity", "parent_sector", "subsector", "ord",
         F.posexplode(F.split("labels", pattern)).alias("p", "label"),
     )
-    return exploded.where(F.col("label") != "").withColumn("pos", F.col("p") + 1).select(*CROSSWALK_COLUMNS)
+    pieces = exploded.where(F.col("label") != "").withColumn("pos", F.col("p") + 1).select(*CROSSWALK_COLUMNS)
+    return pieces.dropDuplicates()
 
 
 def latest_per_node(pieces: DataFrame) -> DataFrame:

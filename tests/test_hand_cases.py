@@ -496,3 +496,9 @@ def test_expand_horizons_takes_other_factors(spark):
     custom = {"none": {}, "100-year": {"n2o": 273.0}}
     got = {r.horizon: r.emissions_quantity for r in reconcile.expand_horizons(applied, custom).collect()}
     assert got == {"none": 2.0, "100-year": 546.0}
+
+
+def test_copied_sheet_rows_yield_their_pieces_once(spark):
+    sheet = spark.createDataFrame([("shared", "a", "P", None, "x, y", 1)] * 2, XW_SCHEMA)
+    assert crosswalk.explode_crosswalk(sheet).count() == 2
+    assert crosswalk.crosswalk_pieces(sheet).count() == 2
