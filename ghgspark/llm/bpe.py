@@ -27,7 +27,7 @@ CHUNK = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 NO_MERGE = 1 << 30
 # Longer words are merged with a heap instead of repeated scans, and are not remembered.
 SHORT_WORD = 64
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 TEXTS_AT_ONCE = 256
 
 

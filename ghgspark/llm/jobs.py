@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgspark.llm import bpe, mixing, quality, secret_scan, token_files, url_filter
+from ghgspark.llm import bpe, jaccard_join, mixing, neighbours, quality, secret_scan, suffix_lm, token_files, url_filter
 from ghgspark.session import new_work_dir
 from ghgspark.sources.tables import table_path
 
@@ -89,3 +89,20 @@ def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of all sources to the target weights takes."""
     mixed = mixing.mix_sources(read(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_neighbours_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(read(spark, root, "embeddings"), "vec_id % 20 = 0")
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document; one id hash in seven keeps documents out of training."""
+    docs = read(spark, root, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return suffix_lm.score_texts(docs, docs.where(~apart)).withColumn("held_out", apart)
+
+
+def jaccard_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return jaccard_join.link_documents(read(spark, root, "documents"), shingle_words=3, percent=90)

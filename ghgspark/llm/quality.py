@@ -173,3 +173,14 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array(model.predict(rows))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good_texts(docs: DataFrame, model: BoostedTrees, least: float = REJECT_BELOW) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array([statistics(t.as_py() or "") for t in batch["text"]], float).reshape(-1, FEATURES)
+            yield batch.filter(pa.array(model.predict(rows) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

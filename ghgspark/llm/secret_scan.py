@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -175,29 +175,58 @@ def learn_formats(docs: DataFrame, sample_values: int = SAMPLE_VALUES) -> dict[s
     return formats
 
 
-def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton], margin: float = MARGIN) -> DataFrame:
+def span_finder(formats: dict[str, FormatAutomaton], margin: float = MARGIN) -> Callable[[str], list[Span]]:
+    """A function that gives all spans of a text, by start and then kind."""
+    learned = [formats[kind] for kind in KINDS if formats[kind].arcs[0]]
+    ordinary = formats[ORDINARY]
+
+    def find(text: str) -> list[Span]:
+        spans = pattern_spans(text)
+        added = [
+            (start, end, LEARNED, value)
+            for start, end, value in other_tokens(text, spans)
+            if learned and max(f.log_likelihood(value) for f in learned) > ordinary.log_likelihood(value) + margin
+        ]
+        return sorted(spans + added, key=lambda s: s[0]) if added else spans
+
+    return find
+
+
+def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton]) -> DataFrame:
     """``doc_id`` and ``spans``, one row per input row; a null text counts as empty.
 
     ``spans`` is an array of (start, end, kind) in code points, end exclusive,
     by start and then kind; ``format`` marks spans found by likelihood alone.
     """
-    learned = [formats[kind] for kind in KINDS if formats[kind].arcs[0]]
-    ordinary = formats[ORDINARY]
+    find = span_finder(formats)
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                spans = pattern_spans(text)
-                added = [
-                    (start, end, LEARNED, value)
-                    for start, end, value in other_tokens(text, spans)
-                    if learned and max(f.log_likelihood(value) for f in learned) > ordinary.log_likelihood(value) + margin
-                ]
-                ordered = sorted(spans + added, key=lambda s: s[0]) if added else spans
-                rows.append([{"start": s[0], "end": s[1], "kind": s[2]} for s in ordered])
-            yield pa.record_batch([batch["doc_id"], pa.array(rows, span_type)], ["doc_id", "spans"])
+            found = [[{"start": s[0], "end": s[1], "kind": s[2]} for s in find(t.as_py() or "")] for t in batch["text"]]
+            yield pa.record_batch([batch["doc_id"], pa.array(found, span_type)], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, spans array<struct<start:int,end:int,kind:string>>")
+
+
+def mask_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton], mask: str = "[secret]") -> DataFrame:
+    """``docs`` with each span of :func:`scan_secrets` replaced by ``mask``; overlapping spans get one.  Null texts stay."""
+    find = span_finder(formats)
+
+    def cover(text: str | None) -> str | None:
+        spans = find(text or "")
+        if not spans:
+            return text
+        parts, at = [], 0
+        for start, end, _, _ in spans:
+            if start >= at:
+                parts += [text[at:start], mask]
+            at = max(at, end)
+        return "".join([*parts, text[at:]])
+
+    def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([cover(t.as_py()) for t in batch["text"]], pa.string())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+    return docs.mapInArrow(replace, docs.schema)

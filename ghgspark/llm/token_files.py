@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ghgspark.session import new_work_dir
 
 END_ID = 1
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 # Value lengths (1 to 4 bytes) for every control byte.
 LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 
