@@ -33,6 +33,8 @@ PERCENT = 80
 FREQUENT_SHARE = 1 / 1000
 MEMBERS_AT_ONCE = 500
 REMEMBERED_WORDS = 300_000
+# Counts of a set's shingles by hash, which bound how many two sets can share.
+COUNTERS = 128
 
 
 class WordHashes(dict):
@@ -58,6 +60,10 @@ class WordHashes(dict):
         return np.unique(mixed)
 
 
+def count_by_hash(shingles: np.ndarray) -> bytes:
+    return np.bincount((shingles >> np.uint64(40)) % np.uint64(COUNTERS), minlength=COUNTERS).astype("<u4").tobytes()
+
+
 def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set must share with any set that it is linked to."""
     return -(-size * percent // 100)
@@ -84,7 +90,8 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     Two documents are linked when ``100 * |intersection| >= percent * |union|``
     of their distinct shingles; a component is what links reach, named by its
     smallest ``doc_id``.  Texts without words link with nothing, and so do rows
-    without ``doc_id``.  Rows that repeat a ``doc_id`` are one document.
+    without ``doc_id``.  Rows that repeat a ``doc_id`` are one document: a link of any
+    of its texts is a link of the document.
     """
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard-join")
     docs = docs.select("doc_id", "text")
@@ -99,14 +106,18 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array(map(count_by_hash, sets), pa.binary()),
                 # The first row of a batch carries what the batch says about shingles.
                 pa.array([found[often].view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
                 pa.array([n[often]] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
                 pa.array([len(found)] + [0] * (len(sets) - 1), pa.int64()),
             ]
-            yield pa.record_batch(rows, ["doc_id", "n_shingles", "digest", "often", "often_n", "distinct"])
+            yield pa.record_batch(rows, ["doc_id", "n_shingles", "digest", "counts", "often", "often_n", "distinct"])
 
-    schema = "doc_id long, n_shingles long, digest binary, often array<long>, often_n array<long>, distinct long"
+    schema = (
+        "doc_id long, n_shingles long, digest binary, counts binary, "
+        "often array<long>, often_n array<long>, distinct long"
+    )
     docs.mapInArrow(describe, schema).write.mode("overwrite").parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     rows, total, distinct = sets.agg(F.count("*"), F.sum("n_shingles"), F.sum("distinct")).first()
@@ -144,29 +155,15 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                 yield pa.record_batch([digests, pa.array(keys, pa.list_(pa.int64()))], ["digest", "keys"])
 
     # One document stands for all with the same set.
-    sets = sets.select("doc_id", "n_shingles", "digest")
-    stands = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
+    usable = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    stands = usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     keyed = docs.mapInArrow(index, "digest binary, keys array<long>").groupBy("digest").agg(F.first("keys").alias("keys"))
     indexed = keyed.join(stands, "digest").select("id", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
     shared = indexed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     indexed.join(shared, "key").write.mode("overwrite").parquet(f"{work}/index")
     indexed = spark.read.parquet(f"{work}/index")
 
-    def shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            own = [hashes.shingles(t.as_py(), shingle_words).tobytes() for t in batch["text"]]
-            digests = pa.array([xxhash.xxh3_128_digest(s) for s in own], pa.binary())
-            yield pa.record_batch([batch["doc_id"], digests, pa.array(own, pa.binary())], ["id", "digest", "shingles"])
-
-    wanted = indexed.select("id").distinct()
-    texts = docs.join(wanted, docs["doc_id"] == wanted["id"]).select("doc_id", "text")
-    own_sets = texts.mapInArrow(shingle_sets, "id long, digest binary, shingles binary")
-    own_sets.join(stands.select("id", "digest"), ["id", "digest"]).dropDuplicates(["id", "digest"]).select(
-        "id", "shingles"
-    ).write.mode("overwrite").parquet(f"{work}/shingles")
-    shingles = spark.read.parquet(f"{work}/shingles")
-
+    counts = usable.select(F.col("doc_id").alias("id"), "digest", "counts").join(stands.select("id", "digest"), ["id", "digest"])
     links = spark.createDataFrame([], "a long, b long")
     tested = links
     labels = spark.createDataFrame([], "id long, component long")
@@ -189,32 +186,61 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
             )
             met = left.join(right, "key").where("component > other_component")
         pairs = met.where(near_size).select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-        pairs.join(tested, ["a", "b"], "left_anti").write.mode("overwrite").parquet(f"{work}/pairs-{step}")
+        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        possible_pairs(pairs, counts, percent).write.mode("overwrite").parquet(f"{work}/pairs-{step}")
         pairs = spark.read.parquet(f"{work}/pairs-{step}")
         if pairs.isEmpty():
             continue
-        linked_pairs(pairs, shingles, percent).write.mode("overwrite").parquet(f"{work}/links-{step}")
+        linked_pairs(pairs, docs, shingle_words, percent).write.mode("overwrite").parquet(f"{work}/links-{step}")
         tested = tested.union(pairs)
         links = links.union(spark.read.parquet(f"{work}/links-{step}"))
         labels = components(links, f"{work}/components-{step}")
     named = stands.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
-    return sets.join(named, "digest", "left").select(
+    return sets.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
-def linked_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are near enough.
+def possible_pairs(pairs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose counts by hash leave room for the overlap that a link needs."""
+
+    def filtered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (
+                np.frombuffer(b"".join(c.as_py() for c in batch[side]), "<u4").reshape(-1, COUNTERS) for side in ("one", "other")
+            )
+            most = np.minimum(one, other).sum(axis=1)
+            union = one.sum(axis=1) + other.sum(axis=1) - most
+            yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * union))
+
+    one = counts.select(F.col("id").alias("a"), F.col("counts").alias("one"))
+    other = counts.select(F.col("id").alias("b"), F.col("counts").alias("other"))
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
+    return both.mapInArrow(filtered, "a long, b long").distinct()
+
 
-    Each set travels once for every set ``b`` that it is compared with; many
-    sets compared with one are dealt out in parts, with a copy of that one each.
+def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents whose shingle sets are near enough.
+
+    Each set travels once for every document ``b`` that it is compared with;
+    many sets compared with one are dealt out in parts, with a copy of that one each.
     """
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS_AT_ONCE).alias("parts"))
     members = pairs.join(parts, "b").select(
         F.col("a").alias("id"), F.col("b").alias("hub"), F.pmod(F.xxhash64("a"), "parts").alias("part")
     )
-    hubs = parts.select(F.col("b").alias("id"), F.col("b").alias("hub"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    placed = shingles.join(members.union(hubs), "id").repartition("hub", "part")
+    each_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    hubs = parts.select(F.col("b").alias("id"), F.col("b").alias("hub"), each_part.alias("part"))
+    roles = members.union(hubs)
+
+    def shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            own = pa.array([hashes.shingles(t.as_py(), shingle_words).tobytes() for t in batch["text"]], pa.binary())
+            yield pa.record_batch([batch["id"], batch["hub"], batch["part"], own], ["id", "hub", "part", "shingles"])
+
+    texts = docs.join(roles, docs["doc_id"] == roles["id"]).select("id", "hub", "part", "text")
+    placed = texts.mapInArrow(shingle_sets, "id long, hub long, part long, shingles binary").repartition("hub", "part")
     placed = placed.sortWithinPartitions("hub", "part", F.col("id") != F.col("hub"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
