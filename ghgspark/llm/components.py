@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 def components(links: DataFrame, path: str) -> DataFrame:
     """``id`` and ``component``, the smallest id that links reach, for every linked id.
 
-    ``links`` has the long columns ``a`` and ``b``.  Each step ties the
-    neighbours of every id to their least one, first those above the id and
-    then those below, until nothing changes.  Steps are tables under ``path``.
+    ``links`` has the long columns ``a`` and ``b``.  Links point from the larger
+    to the smaller id.  Each step ties an id and all that it points to to the
+    least of these, and moves every pointer one further down, until each id
+    points to one that points nowhere.  Steps are tables under ``path``.
     """
     spark = links.sparkSession
-
-    def both_ways(edges: DataFrame) -> DataFrame:
-        return edges.union(edges.select("b", "a"))
-
-    def tied(edges: DataFrame) -> DataFrame:
-        """Tie the neighbours ``b`` of each ``a`` to the least of them and ``a``."""
-        least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        return edges.join(least, "a")
-
-    edges, last, step = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), None, 0
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    last, step = None, 0
     while True:
-        above = tied(both_ways(edges)).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        below = tied(above.where("a <> b").distinct())
-        below = below.select("a", F.col("least").alias("b")).union(below.select(F.col("b").alias("a"), F.col("least").alias("b")))
-        below.where("a <> b").distinct().write.mode("overwrite").parquet(f"{path}/{step}")
+        least = edges.groupBy("a").agg(F.min("b").alias("least"))
+        ends = F.explode(F.array("a", "b")).alias("a")
+        tied = edges.join(least, "a").select(ends, F.col("least").alias("b")).where("a <> b")
+        further = least.select(F.col("a").alias("b"), F.col("least").alias("further"))
+        moved = tied.join(further, "b", "left").select("a", F.coalesce("further", "b").alias("b")).distinct()
+        moved.write.mode("overwrite").parquet(f"{path}/{step}")
         edges = spark.read.schema("a long, b long").parquet(f"{path}/{step}")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
