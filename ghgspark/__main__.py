@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ghgspark.plans import comparison, dashboard, ingest, normalization, reconciliation
+from ghgspark.plans import audits, comparison, dashboard, ingest, normalization, reconciliation
 
-PLAN_MODULES = (comparison, normalization, reconciliation, dashboard, ingest)
+PLAN_MODULES = (audits, comparison, normalization, reconciliation, dashboard, ingest)
 
 
 def available_jobs() -> dict:

@@ -52,9 +52,10 @@ def explode_crosswalk(sheet: DataFrame, separator: str = LABEL_SEPARATOR) -> Dat
     """One mapping row per label piece of the latest row of each node, at sector and subsector level.
 
     Of several sheet rows for the same (scheme, entity, parent, subsector)
-    only the one with the highest ``ord`` is used (see :func:`latest_per_node`).
+    only the one with the highest ``ord`` is used, even if its cell is empty
+    (see :func:`latest_per_node`).
     """
-    return latest_per_node(crosswalk_pieces(sheet, separator))
+    return crosswalk_pieces(latest_per_node(sheet), separator)
 
 
 def resolve_labels(rows: DataFrame, target: str) -> DataFrame:

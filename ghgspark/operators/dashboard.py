@@ -366,6 +366,9 @@ def hierarchy_shares(df: DataFrame, year: int, path: str = "sector_subsector") -
     agg = rows.rollup(F.col(first).alias("node1"), F.col(second).alias("node2")).agg(
         sum_or_zero(_v()).alias("value"), F.grouping_id().alias("gid")
     )
+    # The root comes from an ungrouped sum, so that an empty selection has one too.
+    none = F.lit(None).cast("string")
+    agg = agg.where("gid < 3").union(rows.select(none, none, sum_or_zero(_v()), F.lit(3).cast("long")))
     level = F.when(F.col("gid") == 3, 0).when(F.col("gid") == 1, 1).otherwise(2)
     agg = agg.withColumn("level", level).withColumn("_root", root)
     root = F.col("_root")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgspark.functions import sum_or_null
-from ghgspark.functions.sizing import broadcast_if_small
 
 DEFAULT_BASELINE = "orbit_obs"
 # National reports come in two variants, one per UNFCCC regime.
@@ -152,9 +151,8 @@ def add_co2e(
             F.struct(F.lit("co2e_20yr").alias("gas"), F.col("co2e_20yr").alias("emissions_quantity")),
         ),
     )
-    small_sets, _ = broadcast_if_small(gas_sets)
     return (
-        per_key.join(small_sets, on="reporting_entity")
+        per_key.join(gas_sets, on="reporting_entity")
         .select(*PERIOD_KEYS, F.inline(rows))
         .select(
             "reporting_entity",
@@ -222,25 +220,15 @@ def keep_own_national_report(df: DataFrame, facts: DataFrame) -> DataFrame:
 
     Annex 1 countries keep ``natrep_annex1`` and lose ``natrep_other``; the
     others keep ``natrep_other`` (they have no Annex 1 rows by definition).
-    The Annex 1 country set (one row per country, from a scan pruned to one
-    inventory) is counted first: when small it is broadcast and the facts
-    are filtered map-side, never shuffled.  Otherwise only the
-    ``natrep_other`` rows meet it, through an anti-join, and every other
-    inventory passes untouched -- so no shuffle ever sees the bulk of the
-    facts or a hot country's rows.
+    The set of Annex 1 countries has one row per country, from a scan pruned
+    to one inventory, so adaptive execution broadcasts it.
     """
-    annex1 = national_report_choice(facts)
-    small, ok = broadcast_if_small(annex1)
     is_other = F.col("reporting_entity").eqNullSafe(NATREP_OTHER)
-    if ok:
-        return (
-            df.join(small, on="iso3_country", how="left")
-            .where(~(is_other & F.coalesce("is_annex1", F.lit(False))))
-            .drop("is_annex1")
-        )
-    rest = df.where(~is_other)
-    other = df.where(is_other).join(annex1.select("iso3_country"), on="iso3_country", how="left_anti")
-    return rest.unionByName(other.select(*df.columns))
+    return (
+        df.join(national_report_choice(facts), on="iso3_country", how="left")
+        .where(~(is_other & F.coalesce("is_annex1", F.lit(False))))
+        .drop("is_annex1")
+    )
 
 
 def latest_period(facts: DataFrame) -> DataFrame:

@@ -233,12 +233,10 @@ def term_availability(terms: DataFrame, filled: DataFrame, countries: DataFrame)
 class Reconciliation:
     """The stages of one reconciliation run, built from the raw tables.
 
-    Every stage derives from the filled annual series.  With
-    ``materialize`` the fill is computed once and written as a reliable
-    checkpoint to the session's shared checkpoint folder: later stages read
-    it instead of rescanning and re-aggregating the facts, and the lineage
-    is cut so a lost executor recomputes from the checkpoint, not from the
-    raw facts.  The fill is annual-grain, far smaller than the facts.
+    Every stage derives from the filled annual series.  ``materialize`` is for
+    results that read the fill more than once: it is then computed once and
+    written to the session's shared checkpoint folder, so that later stages
+    don't aggregate the facts again.
     """
 
     def __init__(
@@ -253,10 +251,7 @@ class Reconciliation:
     ):
         self.baseline = baseline
         self.years = list(years)
-        annual = annualize(facts)
-        if materialize:
-            annual = write_partitioned(facts.sparkSession, annual, "annual_series")
-        filled = forward_fill(annual, cap)
+        filled = forward_fill(annualize(facts), cap)
         if materialize:
             filled = write_partitioned(facts.sparkSession, filled, "filled_series")
         self.filled = filled
@@ -266,11 +261,12 @@ class Reconciliation:
     def applied(self) -> DataFrame:
         return apply_terms(self.filled, self.terms, self.countries)
 
-    def expanded(self) -> DataFrame:
-        return expand_horizons(self.applied())
+    def expanded(self, *horizons: str) -> DataFrame:
+        """Signed term rows under the given horizons, or all."""
+        return expand_horizons(self.applied(), {h: HORIZON_FACTORS[h] for h in horizons or HORIZON_FACTORS})
 
-    def rolled(self) -> DataFrame:
-        return rollup_terms(self.expanded())
+    def rolled(self, *horizons: str) -> DataFrame:
+        return rollup_terms(self.expanded(*horizons))
 
     def availability(self) -> DataFrame:
         return term_availability(self.terms, self.filled, self.countries)
@@ -280,19 +276,24 @@ class Reconciliation:
 
 
 def reconcile(rec: Reconciliation, gas: str = "all", horizon: str = "100-year") -> DataFrame:
-    """100-year gas subtotals and CO2e totals per formula, with availability.
+    """Gas subtotals and CO2e totals per formula, with availability.
 
     The fill runs over all years; the year range applies afterwards.  A
     formula without availability, or whose country-sector has no baseline
-    rows, is left out; countries never affect one another.  Ratios always
-    use the 100-year horizon, whatever view was asked for.
+    rows, is left out; countries never affect one another.  One ``gas`` gives
+    its subtotals alone, for the sectors that have any of it; it is chosen
+    after the roll-up, so all gases decide how a year's gaps are treated.
+    ``horizon='both'`` gives the two CO2e horizons.
     """
     validate_view(gas, horizon)
-    rolled = rec.in_years(rec.rolled()).where(
-        (F.col("horizon") == "100-year") & F.col("level").isin("gas", "total")
-    )
+    horizons = ("100-year", "20-year") if horizon == "both" else (horizon,)
+    levels = ("gas", "total") if gas == "all" else ("gas",)
+    rolled = rec.in_years(rec.rolled(*horizons)).where(F.col("level").isin(*levels))
     has_base = F.max(F.col("inventory") == rec.baseline).over(Window.partitionBy("iso3_country", "target_sector"))
     out = rolled.withColumn("_base", has_base).where("_base").join(rec.availability(), on=FORMULA)
+    if gas != "all":
+        out = out.where(F.col("gas") == gas)
+        out = out.join(sectors_with_gas(rec.filled, rec.baseline, gas), "target_sector", "left_semi")
     return out.select(
         "inventory",
         "iso3_country",
@@ -388,14 +389,14 @@ def term_breakdown(rec: Reconciliation, gas: str = "co2e", horizon: str = "100-y
     others subtract; a term series with no non-zero value is 'empty'.
     Zeros become null.
     """
-    rolled = rec.in_years(rec.rolled()).where(F.col("horizon") == horizon)
+    rolled = rec.in_years(rec.rolled(horizon))
     if gas == "co2e":
         term_rows = rolled.where(F.col("level") == "term")
         total_rows = rolled.where(F.col("level") == "total")
     else:
         term_rows = (
-            rec.in_years(rec.expanded())
-            .where((F.col("horizon") == horizon) & (F.col("gas") == gas))
+            rec.in_years(rec.expanded(horizon))
+            .where(F.col("gas") == gas)
             .groupBy(*FORMULA, "source", "label", "year")
             .agg(sum_or_null("emissions_quantity").alias("emissions_quantity"), F.max("last_true_year").alias("last_true_year"))
         )
@@ -439,9 +440,7 @@ def gas_breakdown(rec: Reconciliation, horizons: str = "both") -> DataFrame:
     Zeros become null; a series left all null is dropped.
     """
     chosen = ["100-year", "20-year"] if horizons == "both" else [horizons]
-    rows = rec.in_years(rec.rolled()).where(
-        F.col("level").isin("gas", "total") & F.col("horizon").isin(*chosen)
-    )
+    rows = rec.in_years(rec.rolled(*chosen)).where(F.col("level").isin("gas", "total"))
     rows = rows.select(
         *FORMULA, "horizon", "gas", "year", F.nullif(F.col("emissions_quantity"), F.lit(0.0)).alias("emissions_quantity")
     )

@@ -17,15 +17,18 @@ from ghgspark.sources.tables import read_table
 from ghgspark.streaming import daily_totals, snapshot_latest
 from ghgspark.streaming.inventory_ingest import ingest_inventories, read_ingested, start_inventory_ingest
 
-FACTS_FILES = "inventory_facts*.parquet"
-SNAPSHOT_FILES = "sector_snapshot*.parquet"
+# Each table is one file or a folder of part files.
+FACTS_TABLE = "inventory_facts*.parquet"
+SNAPSHOT_TABLE = "sector_snapshot*.parquet"
 RELEASE_GAS = "co2e_100yr"
 
 
 def ingest_inventories_job(spark: SparkSession, root: str) -> DataFrame:
     """Bulk-load the inventory files into the typed facts table (valid rows)."""
     work = new_work_dir(spark, "inventory_ingest")
-    facts, _ = ingest_inventories(spark, root, os.path.join(work, "out"), os.path.join(work, "checkpoint"), FACTS_FILES)
+    facts, _ = ingest_inventories(
+        spark, os.path.join(root, FACTS_TABLE), os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    )
     return facts
 
 
@@ -38,7 +41,7 @@ def stream_inventory_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "inventory_stream")
     out, ck = os.path.join(work, "out"), os.path.join(work, "checkpoint")
     queries = start_inventory_ingest(
-        spark, root, out, ck, FACTS_FILES, available_now=False, processing_time="1 second", max_files=1
+        spark, os.path.join(root, FACTS_TABLE), out, ck, available_now=False, processing_time="1 second", max_files=1
     )
     for q in queries:
         q.processAllAvailable()
@@ -51,7 +54,8 @@ def stream_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Annual totals of the daily feed, rolled up as a stream."""
     work = new_work_dir(spark, "daily_totals")
     out = os.path.join(work, "totals")
-    daily_totals.start_daily_totals(spark, root, out, os.path.join(work, "checkpoint"), FACTS_FILES).awaitTermination()
+    source = os.path.join(root, FACTS_TABLE)
+    daily_totals.start_daily_totals(spark, source, out, os.path.join(work, "checkpoint")).awaitTermination()
     return daily_totals.read_daily_totals(spark, out)
 
 
@@ -67,7 +71,7 @@ def stream_snapshot_latest_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "snapshot_stream")
     table = os.path.join(work, "releases")
     snapshot_latest.start_snapshot_latest(
-        spark, root, table, os.path.join(work, "checkpoint"), SNAPSHOT_FILES
+        spark, os.path.join(root, SNAPSHOT_TABLE), table, os.path.join(work, "checkpoint")
     ).awaitTermination()
     return snapshot_latest.latest_releases(spark, table)
 

@@ -7,8 +7,10 @@ The SQL constants state the same results for DuckDB over the raw tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ghgspark.operators import reconcile as rc
@@ -16,7 +18,7 @@ from ghgspark.plans.comparison import FORMULA_TERMS_SQL
 from ghgspark.plans.normalization import FORWARD_FILL_SQL
 from ghgspark.session import new_work_dir
 from ghgspark.sources.tables import Tables
-from ghgspark.sources.writers import read_csv_report, write_csv_report
+from ghgspark.sources.writers import read_csv_report, write_csv_report, write_partitioned
 
 BASELINE = "orbit_obs"
 YEARS = list(range(2015, 2024))
@@ -24,36 +26,37 @@ FILL_CAP = 2023
 SECTOR_GAS = "ch4"
 
 
-def _run(spark: SparkSession, root: str) -> rc.Reconciliation:
+def _run(spark: SparkSession, root: str, reused: bool = True, table: str = "inventory_facts") -> rc.Reconciliation:
+    """A run over one table of facts; ``reused`` if the result reads the filled series more than once."""
     t = Tables(spark, root)
     return rc.Reconciliation(
-        t.inventory_facts, t.formula_sheet, t.countries, BASELINE, YEARS, FILL_CAP, materialize=True
+        getattr(t, table), t.formula_sheet, t.countries, BASELINE, YEARS, FILL_CAP, materialize=reused
     )
 
 
 def sectors_with_gas_job(spark: SparkSession, root: str) -> DataFrame:
     """Baseline sectors with a non-zero world total of methane in some year."""
-    return rc.sectors_with_gas(_run(spark, root).filled, BASELINE, SECTOR_GAS)
+    return rc.sectors_with_gas(_run(spark, root, reused=False).filled, BASELINE, SECTOR_GAS)
 
 
 def apply_terms_job(spark: SparkSession, root: str) -> DataFrame:
     """Every formula term's signed annual series per country."""
-    return _run(spark, root).applied()
+    return _run(spark, root, reused=False).applied()
 
 
 def expand_horizons_job(spark: SparkSession, root: str) -> DataFrame:
     """Signed term rows in raw tonnes and in 100- and 20-year CO2e."""
-    return _run(spark, root).expanded()
+    return _run(spark, root, reused=False).expanded()
 
 
 def rollup_terms_job(spark: SparkSession, root: str) -> DataFrame:
     """Gas subtotals, term totals and grand totals per formula, horizon and year."""
-    return _run(spark, root).rolled()
+    return _run(spark, root, reused=False).rolled()
 
 
 def term_availability_job(spark: SparkSession, root: str) -> DataFrame:
     """Whether each country's formulas have all their terms."""
-    return _run(spark, root).availability()
+    return _run(spark, root, reused=False).availability()
 
 
 def reconcile_sectors_job(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +64,26 @@ def reconcile_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     return rc.reconcile(_run(spark, root))
 
 
+def reconciliation_gas_views_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled sectors of the annual inventories under every valid choice of gas and horizon."""
+    run = _run(spark, root, table="annual_inventories")
+    views = [("all", "both"), ("co2", "none"), *((gas, h) for gas in ("ch4", "n2o") for h in ("none", "both"))]
+    parts = [rc.reconcile(run, gas, horizon).withColumn("gas_view", F.lit(gas)) for gas, horizon in views]
+    return reduce(DataFrame.unionByName, parts).select(
+        "gas_view",
+        "horizon",
+        "inventory",
+        "iso3_country",
+        "target_sector",
+        "gas",
+        "year",
+        "data_available",
+        "last_true_year",
+        "is_forward_filled",
+        "emissions_quantity",
+    )
+
+
 def _ratio_schema() -> T.StructType:
     return T.StructType(
         [
@@ -97,10 +120,10 @@ def write_reconciliation_reports(spark: SparkSession, root: str, out: str | None
     """Write the ratio report and the country totals as CSV, one folder per target sector.
 
     Layout: ``<out>/ratios/target_sector=<s>/`` and ``<out>/totals/target_sector=<s>/``.
-    The reconciled rows are computed once per report from the same plan.
+    The reconciled rows are computed once and written for both reports to read.
     """
     path = out or new_work_dir(spark, "reconciliation_reports")
-    reconciled = rc.reconcile(_run(spark, root))
+    reconciled = write_partitioned(spark, rc.reconcile(_run(spark, root)), "reconciled")
     write_csv_report(spark, rc.ratio_to_baseline(reconciled, BASELINE), "ratios", ["target_sector"], os.path.join(path, "ratios"))
     write_csv_report(spark, rc.country_totals(reconciled), "totals", ["target_sector"], os.path.join(path, "totals"))
     return path

@@ -9,7 +9,6 @@ out small at run time.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +31,7 @@ def build_session(
     shuffle_partitions: int = 8,
     app: str = "ghgspark",
     driver_memory: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the defaults the jobs are written for.
 
@@ -39,12 +39,16 @@ def build_session(
     the submit command; ``shuffle_partitions`` should then be sized so that
     one shuffle partition holds roughly 128-256 MB.  ``driver_memory`` only
     takes effect when this call starts the JVM (in local mode the driver
-    runs every task).
+    runs every task).  ``checkpoint_dir`` is the folder for intermediate
+    tables, on storage that all executors share; without it the setting
+    ``spark.checkpoint.dir`` of the submit command holds.
     """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in SCALE_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
@@ -53,20 +57,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must point at storage every executor can
-    reach; an unset setting there is an error, never a machine-local
-    folder.  Only a local session (a test, a laptop run) with the setting
-    unset gets a fresh folder, recorded in the session so later calls agree.
+    It must be on storage that every executor can reach and is set when the
+    session is built; a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if context is None or not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-        root = tempfile.mkdtemp(prefix="ghgspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("build the session with spark.checkpoint.dir: a folder on storage shared by all executors")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

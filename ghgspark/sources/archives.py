@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ghgspark.sources.inventory import quarantined_rows, valid_rows, with_reason
+from ghgspark.sources.inventory import clean_facts, rejection_reason
 from ghgspark.sources.schemas import FACT_COLUMNS, INVENTORY_FACTS
 
 CHUNK_ROWS = 100_000
@@ -78,24 +78,34 @@ def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType, glob:
 def ingest_inventory_archives(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Load every inventory archive under ``path`` into ``<out>/facts`` and ``<out>/quarantine``.
 
-    Each run rewrites the reporting-entity partitions it loads (dynamic
-    partition overwrite), so a rerun after a stop yields the same table:
-    nothing is lost and nothing is loaded twice.
+    Rows are kept in partitions by archive and reporting entity.  Each run
+    rewrites those it loads, so a rerun after a stop yields the same table and
+    rows from other archives stay.
     """
-    checked = with_reason(read_zipped_csv(spark, path, INVENTORY_FACTS)).persist()
+    read = read_zipped_csv(spark, path, INVENTORY_FACTS)
+    cleaned = clean_facts(read, F.md5("archive").alias("archive"))
+    checked = cleaned.withColumn("reason", rejection_reason()).persist()
     try:
         (
-            valid_rows(checked)
-            .hint("rebalance", "reporting_entity")
+            checked.where(F.col("reason").isNull())
+            .drop("reason")
+            .hint("rebalance", "archive", "reporting_entity")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("reporting_entity")
+            .partitionBy("archive", "reporting_entity")
             .parquet(f"{out}/facts")
         )
-        quarantined_rows(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
+        (
+            checked.where(F.col("reason").isNotNull())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("archive")
+            .parquet(f"{out}/quarantine")
+        )
     finally:
         checked.unpersist()
     fields = [f for f in INVENTORY_FACTS.fields if f.name in FACT_COLUMNS]
     facts = spark.read.schema(T.StructType(fields)).parquet(f"{out}/facts").select(*FACT_COLUMNS)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    with_reason = T.StructType([*fields, T.StructField("reason", T.StringType())])
+    quarantine = spark.read.schema(with_reason).parquet(f"{out}/quarantine").select(*FACT_COLUMNS, "reason")
     return facts, quarantine

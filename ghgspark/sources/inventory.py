@@ -20,8 +20,8 @@ STRING_FACT_COLUMNS = [f.name for f in INVENTORY_FACTS.fields if f.name in FACT_
 REQUIRED_COLUMNS = ["reporting_entity", "iso3_country", "original_inventory_sector", "gas", "start_time"]
 
 
-def clean_facts(df: DataFrame) -> DataFrame:
-    """The eight fact columns with non-finite quantities and empty strings as null."""
+def clean_facts(df: DataFrame, *keep: Column) -> DataFrame:
+    """The eight fact columns with non-finite quantities and empty strings as null, and the columns ``keep``."""
     cols = []
     for name in FACT_COLUMNS:
         if name == "emissions_quantity":
@@ -30,7 +30,7 @@ def clean_facts(df: DataFrame) -> DataFrame:
             cols.append(F.nullif(F.col(name), F.lit("")).alias(name))
         else:
             cols.append(F.col(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def rejection_reason() -> Column:

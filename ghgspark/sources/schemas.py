@@ -120,6 +120,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "sector_crosswalk": SECTOR_CROSSWALK,
     "formula_sheet": FORMULA_SHEET,
     "inventory_facts": INVENTORY_FACTS,
+    "annual_inventories": INVENTORY_FACTS,
     "sector_snapshot": SECTOR_SNAPSHOT,
     "asset_emissions": ASSET_EMISSIONS,
     "city_keys": CITY_KEYS,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ghgspark.functions.sizing import broadcast_if_small
 from ghgspark.sources.schemas import SECTOR_SNAPSHOT
 from ghgspark.sources.snapshot import nan_to_null
 
@@ -62,7 +61,6 @@ def latest_releases(spark: SparkSession, table: str) -> DataFrame:
     schema = T.StructType([*SECTOR_SNAPSHOT.fields, T.StructField("batch_id", T.LongType())])
     landed = spark.read.schema(schema).parquet(table)
     newest = landed.groupBy("gas").agg(F.max("snapshot").alias("snapshot"))
-    small, _ = broadcast_if_small(newest)
-    return landed.join(small, on=["gas", "snapshot"], how="left_semi").select(
+    return landed.join(newest, on=["gas", "snapshot"], how="left_semi").select(
         *SECTOR_SNAPSHOT.fieldNames()
     )

@@ -35,10 +35,14 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="ghgspark-tests", driver_memory="4g")
+    session = build_session(
+        "local[4]",
+        shuffle_partitions=8,
+        app="ghgspark-tests",
+        driver_memory="4g",
+        checkpoint_dir=tempfile.mkdtemp(prefix="ghgspark-tests-"),
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ghgspark-tests-"))
     yield session
 
 

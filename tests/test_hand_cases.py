@@ -410,13 +410,11 @@ def test_each_country_keeps_its_own_national_report(spark):
     assert latest == [("natrep_annex1", "AAA", 2020), ("natrep_other", "BBB", 2019), ("orbit_obs", "AAA", 2022)]
 
 
-def test_national_report_choice_without_broadcast(spark, monkeypatch):
+def test_national_report_choice(spark):
     rows = facts(spark, [("natrep_annex1", "AAA", "s", "co2", 1.0, 2020), ("natrep_other", "AAA", "s", "co2", 2.0, 2021),
                          ("natrep_other", "BBB", "s", "co2", 3.0, 2019), ("orbit_obs", "AAA", "s", "co2", 4.0, 2022)])
-    expected = sorted(r.reporting_entity + r.iso3_country for r in normalize.keep_own_national_report(rows, rows).collect())
-    monkeypatch.setattr(normalize, "broadcast_if_small", lambda df: (df, False))
-    fallback = sorted(r.reporting_entity + r.iso3_country for r in normalize.keep_own_national_report(rows, rows).collect())
-    assert fallback == expected == ["natrep_annex1AAA", "natrep_otherBBB", "orbit_obsAAA"]
+    kept = sorted(r.reporting_entity + r.iso3_country for r in normalize.keep_own_national_report(rows, rows).collect())
+    assert kept == ["natrep_annex1AAA", "natrep_otherBBB", "orbit_obsAAA"]
 
 
 def test_approximate_edges_stay_within_the_rank_band(spark):
@@ -471,15 +469,12 @@ def test_repeated_node_rows_latest_list_versus_every_row(spark):
     assert every == {"moved": "waste", "w1": "waste", "w2": "waste"}
 
 
-def test_add_co2e_without_broadcasting_gas_sets(spark, monkeypatch):
+def test_add_co2e_fills_each_inventorys_gases(spark):
     df = facts(spark, [("i", "X", "s", "co2", 1.0, 2020), ("i", "X", "t", "ch4", 1.0, 2020), ("j", "X", "s", "n2o", 2.0, 2021)])
     gwp = spark.createDataFrame(
         [("co2", "c", 1.0, 1.0, None), ("ch4", "m", 80.0, 28.0, None), ("n2o", "n", 270.0, 265.0, None)], GWP_SCHEMA
     )
-    want = sorted((r.reporting_entity, r.original_inventory_sector, r.gas, r.emissions_quantity) for r in normalize.add_co2e(df, gwp).collect())
-    monkeypatch.setattr(normalize, "broadcast_if_small", lambda d: (d, False))
     got = sorted((r.reporting_entity, r.original_inventory_sector, r.gas, r.emissions_quantity) for r in normalize.add_co2e(df, gwp).collect())
-    assert got == want
     assert ("j", "s", "co2e_100yr", 530.0) in got and ("i", "s", "ch4", 0.0) in got
 
 

@@ -164,6 +164,13 @@ def test_zipped_inventory_csv(spark, tmp_path):
         facts, quarantine = ingest_inventory_archives(spark, str(folder), out)
         assert (facts.count(), quarantine.count()) == (4, 1)
     assert [r.reason for r in quarantine.collect()] == ["missing iso3_country"]
+    # A later archive of the same entity adds its rows.
+    later = tmp_path / "later"
+    later.mkdir()
+    with zipfile.ZipFile(later / "e2.zip", "w") as z:
+        z.writestr("e2.csv", second.replace("2019", "2020"))
+    facts, quarantine = ingest_inventory_archives(spark, str(later), out)
+    assert (facts.count(), quarantine.count()) == (5, 1)
 
 
 def test_crosswalk_dictionaries_from_json(spark, tmp_path):
