@@ -1,6 +1,6 @@
 """Ingest jobs: inventory facts (bulk and streamed), snapshot releases and daily roll-ups.
 
-Each job reads the table files of a folder as its incoming files, keeps its
+Each job reads the files of a folder as its incoming files, keeps its
 checkpoints and output under a new folder of the session's checkpoint root,
 and returns the resulting table as read back from storage.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ghgspark.session import new_work_dir
 from ghgspark.sources import snapshot as snap
-from ghgspark.sources.tables import read_table
 from ghgspark.streaming import daily_totals, snapshot_latest
 from ghgspark.streaming.inventory_ingest import ingest_inventories, read_ingested, start_inventory_ingest
 
@@ -59,11 +58,14 @@ def stream_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_totals.read_daily_totals(spark, out)
 
 
-def ingest_snapshot_releases_job(spark: SparkSession, root: str) -> DataFrame:
-    """Land the snapshot in a table partitioned by gas and release; load the newest co2e release."""
+def load_release_files(spark: SparkSession, path: str, gas: str = RELEASE_GAS, release: str | None = None) -> DataFrame:
+    """Land the release files under ``path`` in a table partitioned by gas and release; load one release of ``gas``.
+
+    The newest release is loaded unless ``release`` names one; an unknown gas or release is an error.
+    """
     work = new_work_dir(spark, "snapshot_table")
-    snap.write_snapshot_table(snap.nan_to_null(read_table(spark, root, "sector_snapshot")), work)
-    return snap.load_release(snap.read_snapshot_table(spark, work), RELEASE_GAS)
+    snap.write_snapshot_table(snap.read_release_files(spark, path), work)
+    return snap.load_release(snap.read_snapshot_table(spark, work), gas, release)
 
 
 def stream_snapshot_latest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -107,18 +109,13 @@ SELECT reporting_entity, iso3_country, original_inventory_sector, gas, CAST(year
 FROM d GROUP BY ALL
 """
 
-_SNAPSHOT_COLUMNS = """snapshot, gas, year, continent_ct, iso3_country, country, sector, subsector, asset_type,
+SNAPSHOT_COLUMNS = """snapshot, gas, year, continent_ct, iso3_country, country, sector, subsector, asset_type,
   CASE WHEN isnan(emissions_quantity) THEN NULL ELSE emissions_quantity END AS emissions_quantity,
   CASE WHEN isnan(activity) THEN NULL ELSE activity END AS activity,
   CASE WHEN isnan(capacity) THEN NULL ELSE capacity END AS capacity,
   CASE WHEN isnan(emissions_factor) THEN NULL ELSE emissions_factor END AS emissions_factor, count"""
 
-INGEST_SNAPSHOT_RELEASES_SQL = f"""
-SELECT {_SNAPSHOT_COLUMNS} FROM sector_snapshot
-WHERE gas = '{RELEASE_GAS}' AND snapshot = (SELECT max(snapshot) FROM sector_snapshot WHERE gas = '{RELEASE_GAS}')
-"""
-
 STREAM_SNAPSHOT_LATEST_SQL = f"""
-SELECT {_SNAPSHOT_COLUMNS} FROM sector_snapshot s
+SELECT {SNAPSHOT_COLUMNS} FROM sector_snapshot s
 WHERE snapshot = (SELECT max(snapshot) FROM sector_snapshot t WHERE t.gas = s.gas)
 """

@@ -1,9 +1,9 @@
 """Country-sector snapshot releases: one file per gas and release date.
 
-Release files are named like ``<prefix>['co2']_20241103.csv``; the gas and the
-release date come from the name on ingest and become the partition columns
-of the snapshot table, so a later selection of one gas and release prunes
-every other file.
+Release files, or folders of part files, are named like
+``<prefix>['co2']_20241103.csv``; the gas and the release date come from the
+name on ingest and become the partition columns of the snapshot table, so a
+later selection of one gas and release prunes every other file.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from ghgspark.sources.schemas import SECTOR_SNAPSHOT, SNAPSHOT_NUMERIC
 
-# gas in ['...'], then an underscore and the release date YYYYMMDD.
-RELEASE_FILE_PATTERN = r"\['([^']+)'\]_([0-9]{8})\.[A-Za-z]+$"
+# gas in ['...'], then an underscore and the release date YYYYMMDD; a part file may follow.
+RELEASE_FILE_PATTERN = r"\['([^']+)'\]_([0-9]{8})\.[A-Za-z]+(/[^/]+)?$"
 
 FILE_COLUMNS = T.StructType([f for f in SECTOR_SNAPSHOT.fields if f.name not in ("snapshot", "gas")])
 
@@ -33,12 +33,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def read_release_files(spark: SparkSession, path: str) -> DataFrame:
     """Read release CSV files, taking gas and release date from each file's name.
 
+    A release may also be a folder of part files that has such a name.
     File names arrive URL-encoded (``%5B`` for ``[``) and are decoded first.
     Files whose names do not follow the pattern get null gas and snapshot
     and are rejected by :func:`load_release`.
     """
-    raw = spark.read.schema(FILE_COLUMNS).option("header", True).csv(path)
-    name = F.url_decode(F.col("_metadata.file_name"))
+    raw = spark.read.schema(FILE_COLUMNS).csv(path, header=True, recursiveFileLookup=True)
+    name = F.url_decode(F.col("_metadata.file_path"))
     with_names = raw.select(
         F.regexp_extract(name, RELEASE_FILE_PATTERN, 2).alias("snapshot"),
         F.regexp_extract(name, RELEASE_FILE_PATTERN, 1).alias("gas"),
