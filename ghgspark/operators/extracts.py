@@ -4,19 +4,20 @@ Instead of recomputing a panel per click, one grouping-sets aggregation
 produces the sums behind every selection: place at world, continent or
 country level, sector at all-sectors, sector or subsector level, with or
 without the asset-type split, for each gas, release and year.  Panels then
-read a handful of rows.  Rankings and shares are computed from these rows
-at read time (they are windows over at most a country list).
+read a handful of rows.  A second table ranks the countries of every selection
+and sets each beside its year before, for the leader tables and the map.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgspark.functions import finite_or_zero, sum_or_zero, truncate_long
 from ghgspark.operators.assets import ASSET_KEY
+from ghgspark.operators.dashboard import parse_point
 from ghgspark.sources.schemas import SNAPSHOT_NUMERIC
 
 PLACE_LEVELS = {"world": [], "continent": ["continent_ct"], "country": ["continent_ct", "iso3_country", "country"]}
@@ -84,6 +85,49 @@ def panel_cube(snapshot: DataFrame) -> DataFrame:
     ).select(*CUBE_COLUMNS)
 
 
+def country_extract(cube: DataFrame, points: DataFrame) -> DataFrame:
+    """Per gas, release, year and sector selection: each country's rank, share, change and map point.
+
+    ``share`` is the percentage of the selection's positive emissions and
+    ``group_total`` its net sum.  ``previous`` is null where the country has no
+    rows in the year before, and undefined ``growth`` is 0; countries without a
+    point have null coordinates.
+    """
+    selection = ["gas", "snapshot", "sector_level", "sector", "subsector"]
+    country = ["iso3_country", "country"]
+    value = F.col("emissions_quantity")
+    in_year = Window.partitionBy(*selection, "year")
+    year_before = Window.partitionBy(*selection, *country).orderBy("year").rangeBetween(-1, -1)
+    positive = F.sum(F.when(value > 0, value)).over(in_year)
+    lon, lat = parse_point(F.col("geometry"))
+    rows = cube.where((F.col("place_level") == "country") & ~F.col("by_asset_type"))
+    ranked = rows.select(
+        *selection,
+        "year",
+        *country,
+        value,
+        F.rank().over(in_year.orderBy(value.desc())).alias("rank"),
+        F.when(positive != 0, F.bround(value / positive * 100, 2)).alias("share"),
+        F.sum(value).over(in_year).alias("group_total"),
+        F.first(value).over(year_before).alias("previous"),
+    )
+    located = ranked.join(points.select("iso3_country", lon.alias("lon"), lat.alias("lat")), "iso3_country", "left")
+    change = value - F.col("previous")
+    growth = F.when(F.col("previous") != 0, value / F.col("previous") - 1).otherwise(0.0)
+    return located.select(*ranked.columns, change.alias("change"), growth.alias("growth"), "lon", "lat")
+
+
+def hotspots_from_extract(countries: DataFrame, gas: str, snapshot: str, year: int) -> DataFrame:
+    """The change per country against the year before, as the map's classes take it."""
+    rows = countries.where(
+        (F.col("gas") == gas) & (F.col("snapshot") == snapshot) & (F.col("year") == year) & (F.col("sector_level") == "all")
+    )
+    rows = rows.where(F.col("previous").isNotNull() & ~((F.col("emissions_quantity") == 0) & (F.col("previous") == 0)))
+    return rows.select(
+        "iso3_country", "country", F.col("emissions_quantity").alias("emissions_year"), F.col("previous").alias("emissions_prev"), "change"
+    )
+
+
 def asset_extract(assets: DataFrame) -> DataFrame:
     """Per gas, release, asset and year: the cleaned, truncated emissions and difference sums."""
     return assets.groupBy("gas", "snapshot", *ASSET_KEY, "year").agg(

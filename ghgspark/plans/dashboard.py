@@ -280,16 +280,19 @@ def write_city_download(spark: SparkSession, root: str, out: str | None = None)
 
 
 def dashboard_extracts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the dashboard extracts (panel cube, assets, cities); return the panel cube.
+    """Write the dashboard extracts (panel cube, countries, assets, cities); return the panel cube.
 
-    ``<out>/panels`` and ``<out>/assets`` are partitioned by gas and release,
+    ``<out>/panels``, ``<out>/countries`` and ``<out>/assets`` are partitioned by gas and release,
     ``<out>/cities`` by gas, so the dashboard reads one partition per selection.
     """
     path = out or new_work_dir(spark, "dashboard_extracts")
     t = Tables(spark, root)
     write_partitioned(spark, X.asset_extract(t.asset_emissions), "assets", ["gas", "snapshot"], os.path.join(path, "assets"))
     write_partitioned(spark, X.city_extract(city_facts(spark, root)), "cities", ["gas"], os.path.join(path, "cities"))
-    return write_partitioned(spark, X.panel_cube(t.sector_snapshot), "panels", ["gas", "snapshot"], os.path.join(path, "panels"))
+    cube = write_partitioned(spark, X.panel_cube(t.sector_snapshot), "panels", ["gas", "snapshot"], os.path.join(path, "panels"))
+    countries = X.country_extract(cube, t.country_points)
+    write_partitioned(spark, countries, "countries", ["gas", "snapshot"], os.path.join(path, "countries"))
+    return cube
 
 
 # ---------------------------------------------------------------------------

@@ -153,6 +153,48 @@ def test_trend_read_from_the_cube_equals_the_direct_panel(spark):
     assert rows(from_cube.collect()) == direct_c
 
 
+def test_leaders_and_map_read_from_the_extract_equal_the_direct_panels(spark, tmp_path):
+    from ghgspark.operators import extracts
+
+    t = Tables(spark, data_dir("sf0.1"))
+    dashboard_jobs.dashboard_extracts_job(spark, data_dir("sf0.1"), str(tmp_path))
+    countries = spark.read.parquet(str(tmp_path / "countries"))
+    df = dashboard.latest_release(t.sector_snapshot)
+    newest = df.select("snapshot").first()[0]
+
+    chosen = countries.where((F.col("gas") == "co2e_100yr") & (F.col("snapshot") == newest) & (F.col("year") == 2023))
+    leaders = chosen.where("rank <= 10 AND sector_level = 'sector'")
+    columns = ["sector", "rank", "iso3_country", "emissions_quantity", "share"]
+    direct = dashboard.sector_leaders(df, 2023).where(F.col("sector") != dashboard.ALL_SECTORS)
+    assert rows(leaders.select(columns).collect()) == rows(direct.select(columns).collect()) != []
+
+    changes = chosen.where("sector_level = 'sector'").select("sector", "iso3_country", "previous", "change", "growth")
+    direct = dashboard.country_sector_change(df, 2023, 2022).where(F.col("sector") != dashboard.ALL_SECTORS)
+    assert rows(changes.collect()) == rows(direct.select("sector", "iso3_country", "prior", "change", "growth").collect())
+
+    hotspots = extracts.hotspots_from_extract(countries, "co2e_100yr", newest, 2023)
+    assert rows(hotspots.collect()) == rows(dashboard.hotspots(df, 2023, 2022).collect()) != []
+    points = dashboard.locate(dashboard.quantile_bins(hotspots), t.country_points).select("iso3_country", "lon", "lat")
+    assert points.join(chosen.where("sector_level = 'all'"), ["iso3_country", "lon", "lat"], "left_anti").where("lon IS NOT NULL").isEmpty()
+
+
+def test_country_extract_ranks_ties_and_leaves_gaps_empty(spark):
+    from ghgspark.operators import extracts
+
+    sums = [("A", 2020, 5.0), ("A", 2021, 10.0), ("B", 2021, 10.0), ("C", 2019, 1.0), ("C", 2021, -4.0)]
+    cube = spark.createDataFrame(sums, "iso3_country string, year int, emissions_quantity double").selectExpr(
+        "'co2' gas", "'20240101' snapshot", "'all' sector_level", "string(null) sector", "string(null) subsector",
+        "'country' place_level", "false by_asset_type", "iso3_country country", "*",
+    )
+    points = spark.createDataFrame([("A", "POINT (1.5 -2)"), ("B", "POINT EMPTY")], "iso3_country string, geometry string")
+    got = extracts.country_extract(cube, points).where("year = 2021").orderBy("iso3_country")
+    assert [tuple(r) for r in got.select("rank", "share", "group_total", "previous", "change", "growth", "lon", "lat").collect()] == [
+        (1, 50.0, 16.0, 5.0, 5.0, 1.0, 1.5, -2.0),
+        (1, 50.0, 16.0, None, None, 0.0, None, None),
+        (3, -20.0, 16.0, None, None, 0.0, None, None),
+    ]
+
+
 @pytest.mark.parametrize("gas", ["co2e_100yr", "ch4"])
 def test_one_gas_city_rows_equal_the_unpivoted_rows(t, gas):
     full = cities.load_city_facts(t.city_keys, t.city_gases).where(F.col("gas") == gas)
