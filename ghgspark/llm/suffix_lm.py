@@ -2,10 +2,11 @@
 
 Words are runs without ASCII white space, A-Z in lower case.  The suffix tree
 predicts the characters of the words joined by single spaces.  A context of up
-to ``DEPTH`` characters is a state if it is frequent enough and its next-symbol
-distribution diverges from that of its longest proper suffix.  Distributions
-are smoothed with the suffix's, and the longest state that ends the preceding
-text scores each character.
+to ``DEPTH`` characters is a state if it was seen ``LEAST_SEEN`` times and its
+next-character distribution diverges from that of its longest proper suffix.
+Distributions are smoothed with the suffix's, and the longest state that ends
+the preceding text scores each character.  The tree grows with the corpus and
+stays a distributed table; tasks hold only the most frequent scores in memory.
 """
 
 from __future__ import annotations
@@ -17,65 +18,75 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgspark.session import new_work_dir
 
 DEPTH = 5
-# Symbol 0 is the start or end of a text, 1 any character outside the alphabet.
-SYMBOLS, BITS = 64, 6
-OTHER_CHARACTERS = 0x110000 - SYMBOLS + 2
-# Share of all characters that must follow a context for it to be a state: at most 1 / share states a length.
-CONTEXT_SHARE = 1e-5
+# Code points plus one; 0 is the start or end of a text.
+BITS = 21
+CHARACTERS = 0x110000 + 1
+# How often a context must occur to be a state, whatever the size of the corpus.
+LEAST_SEEN = 2
 # Divergence from the suffix's distribution, in nats, that earns a context a state.
 DIVERGENCE = 0.003
+# Scores of characters in contexts with at least this share of all characters are looked up in memory, the others joined.
+GRAM_SHARE = 2.5e-7
+SLOT_BITS = 22
 # Words with at least this share of all words are looked up in memory: 1 / share words at most.
 COMMON_SHARE = 1e-6
 WORDS_AT_ONCE = 400_000
-SYMBOLS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 22
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()  # on bytes, both touch ASCII only
 
 
-@dataclass
-class SuffixTree:
-    """States in arrays.
+def to_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each character of the text, and its end, with the ``DEPTH`` characters before it.
 
-    ``longer[state, symbol]`` is the state whose context has one symbol more in
-    front.  Where there is none, it is ``state`` plus the number of states,
-    from which no step leads on.
+    The first number holds the three nearest characters, the nearest one lowest;
+    the second the two before them and, highest, the character itself.
     """
-
-    alphabet: np.ndarray  # symbol of each code point up to the largest in the alphabet
-    longer: np.ndarray
-    log10: np.ndarray  # by state and next symbol
-
-    def symbols(self, words: list[bytes]) -> np.ndarray:
-        """The start of the text, its characters and its end."""
-        return to_symbols(self.alphabet, words)
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text's words and end."""
-        rows = [self.symbols(words) for words in texts]
-        flat = np.concatenate(rows)
-        size = np.array([len(r) - DEPTH for r in rows])
-        ends = np.cumsum([len(r) for r in rows])
-        at = np.delete(np.arange(len(flat)), ((ends - size - DEPTH)[:, None] + np.arange(DEPTH)).ravel())
-        state = np.zeros(len(at), np.int32)
-        for back in range(1, DEPTH + 1):
-            state = self.longer[state, flat[at - back]]
-        scores = self.log10[state % len(self.log10), flat[at]]
-        return np.add.reduceat(scores, np.cumsum(size) - size, dtype=np.float64)
-
-
-def to_symbols(alphabet: np.ndarray, words: list[bytes]) -> np.ndarray:
     codes = np.frombuffer(b" ".join(words).decode().encode("utf-32-le"), "<u4")
     symbols = np.zeros(DEPTH + len(codes) + 1, np.int64)
-    symbols[DEPTH:-1] = alphabet[np.minimum(codes, len(alphabet) - 1)]
-    return symbols
+    symbols[DEPTH:-1] = codes
+    symbols[DEPTH:-1] += 1
+    one, two, three, four, five = (symbols[DEPTH - back : -back] for back in range(1, DEPTH + 1))
+    return one | two << BITS | three << 2 * BITS, four | five << BITS | symbols[DEPTH:] << 2 * BITS
+
+
+@dataclass
+class FrequentScores:
+    """Scores of the most frequent grams, one per slot of a hash table."""
+
+    near: np.ndarray
+    far: np.ndarray
+    log10: np.ndarray
+
+    @staticmethod
+    def slot(near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        mixed = near.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + far.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        return (mixed >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+    @classmethod
+    def of(cls, scores: DataFrame) -> FrequentScores:
+        """Where grams share a slot, the most frequent one gets it."""
+        table = scores.select("near", "far", "asked", "log10").toArrow()
+        order = np.argsort(table["asked"].to_numpy(), kind="stable")
+        near, far, log10 = (table[c].to_numpy()[order] for c in ["near", "far", "log10"])
+        slots = cls(*(np.full(1 << SLOT_BITS, -1, np.int64) for _ in range(2)), np.zeros(1 << SLOT_BITS))
+        at = cls.slot(near, far)
+        slots.near[at], slots.far[at], slots.log10[at] = near, far, log10
+        return slots
+
+    def look_up(self, near: np.ndarray, far: np.ndarray) -> tuple[float, np.ndarray]:
+        """Sum of the scores found, and which grams have none here."""
+        at = self.slot(near, far)
+        found = (self.near[at] == near) & (self.far[at] == far)
+        return float(self.log10[at[found]].sum()), ~found
 
 
 def count_words(docs: DataFrame, path: str) -> DataFrame:
@@ -100,97 +111,75 @@ def count_words(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def common_characters(words: DataFrame) -> np.ndarray:
-    """Symbols by code point: the space and the most frequent characters get one each."""
+def count_grams(docs: DataFrame, training: DataFrame, path: str) -> DataFrame:
+    """``near``, ``far``, ``n`` in training and ``asked`` in ``docs`` of every gram of either, written under ``path``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        waiting, size = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            near, far = (np.concatenate(column) for column in zip(*waiting, strict=True))
+            table = pa.table({"near": near, "far": far}).group_by(["near", "far"], use_threads=False)
+            yield from table.aggregate([([], "count_all")]).rename_columns(["near", "far", "n"]).to_batches()
+
         for batch in batches:
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
-                for c in word:
-                    counts[c] += n
-        yield pa.record_batch([pa.array(map(ord, counts), pa.int64()), pa.array(counts.values(), pa.int64())], ["code", "n"])
+            for text in batch["text"]:
+                waiting.append(to_grams(words_of(text.as_py())))
+                size += len(waiting[-1][0])
+                if size > CHARACTERS_AT_ONCE:
+                    yield from counted()
+                    waiting, size = [], 0
+        if waiting:
+            yield from counted()
 
-    counted = words.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    codes = [32] + [row.code for row in counted.orderBy(F.desc("n"), "code").limit(SYMBOLS - 3).collect()]
-    alphabet = np.ones(max(codes) + 2, np.int64)
-    alphabet[codes] = np.arange(2, len(codes) + 2)
-    return alphabet
+    def grams(texts: DataFrame) -> DataFrame:
+        return texts.select("text").mapInArrow(count, "near long, far long, n long")
 
+    none = F.lit(0).cast("long")
+    both = grams(training).withColumn("asked", none).union(grams(docs).select("near", "far", none, "n"))
+    both.groupBy("near", "far").agg(F.sum("n").alias("n"), F.sum("asked").alias("asked")).write.mode("overwrite").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-def count_contexts(docs: DataFrame, alphabet: np.ndarray, path: str) -> DataFrame:
-    """``depth``, ``context``, ``next`` and ``n`` of every frequent context; written under ``path`` on the way.
 
-    A context is its symbols in ``BITS`` bits each, the nearest one lowest.
-    """
+def shorten(depth: int) -> list[Column]:
+    """``near`` and ``far`` of grams with only the ``depth`` nearest characters before the last one."""
+    near, far = (1 << BITS * min(depth, 3)) - 1, (1 << BITS * max(depth - 3, 0)) - 1
+    last = (1 << BITS) - 1 << 2 * BITS
+    return [F.col("near").bitwiseAND(F.lit(near)).alias("near"), F.col("far").bitwiseAND(F.lit(last | far)).alias("far")]
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, counts, waiting, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            grams, n = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (kept[:0], counts[:0])
-            both, place = np.unique(np.concatenate([kept, grams]), return_inverse=True)
-            return both, np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
+def score_grams(grams: DataFrame, path: str) -> DataFrame:
+    """``near``, ``far``, ``asked`` and ``log10``, the score of the last character; written under ``path``.
 
-        for batch in batches:
-            for text in batch["text"]:
-                symbols = to_symbols(alphabet, words_of(text.as_py()))
-                grams = symbols[DEPTH:].copy()
-                for back in range(1, DEPTH + 1):
-                    grams |= symbols[DEPTH - back : -back] << BITS * back
-                waiting.append(grams)
-                size += len(grams)
-                if size > SYMBOLS_AT_ONCE:
-                    kept, counts = merged()
-                    waiting, size = [], 0
-        kept, counts = merged()
-        yield pa.record_batch([pa.array(kept), pa.array(counts)], ["gram", "n"])
-
-    grams = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams.write.mode("overwrite").parquet(path)
-    grams = docs.sparkSession.read.parquet(path)
-    least = CONTEXT_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
-
-    def context(depth: int) -> Column:
-        return F.shiftright("gram", BITS).bitwiseAND(F.lit((1 << BITS * depth) - 1))
-
-    each = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), context(d).alias("context")) for d in range(DEPTH + 1)]))
-    following = grams.select(F.col("gram").bitwiseAND(F.lit(SYMBOLS - 1)).alias("next"), "n", each.alias("c"))
-    counted = following.groupBy("c.depth", "c.context", "next").agg(F.sum("n").alias("n"))
-    frequent = counted.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    return counted.join(frequent, ["depth", "context"]).select("depth", "context", "next", "n")
-
-
-def grow_tree(contexts: DataFrame, alphabet: np.ndarray) -> SuffixTree:
-    """Keep the contexts that diverge from their suffix, and the suffixes of kept ones; smooth and flatten them."""
-    table = contexts.toPandas()
-    counts: dict[tuple[int, int], np.ndarray] = {(0, 0): np.zeros(SYMBOLS)}
-    for depth, context, symbol, n in zip(*(table[c].tolist() for c in ["depth", "context", "next", "n"]), strict=True):
-        counts.setdefault((depth, context), np.zeros(SYMBOLS))[symbol] = n
-
-    def suffix(state: tuple[int, int]) -> tuple[int, int]:
-        return state[0] - 1, state[1] & (1 << BITS * (state[0] - 1)) - 1
-
-    chance = {(0, 0): (counts[0, 0] + 1) / (counts[0, 0].sum() + SYMBOLS)}
-    kept = {(0, 0)}
-    for state in sorted(counts)[1:]:
-        own, shorter = counts[state], chance[suffix(state)]
-        weight = np.count_nonzero(own)  # of what the suffix predicts: more where more symbols can follow
-        chance[state] = (own + weight * shorter) / (own.sum() + weight)
-        if (chance[state] * np.log(chance[state] / shorter)).sum() >= DIVERGENCE:
-            while state not in kept:
-                kept.add(state)
-                state = suffix(state)
-    states = sorted(kept)
-    number = {state: i for i, state in enumerate(states)}
-    longer = np.repeat(np.arange(len(states), 2 * len(states), dtype=np.int32), SYMBOLS).reshape(-1, SYMBOLS)
-    for state, i in number.items():
-        if state[0]:
-            longer[number[suffix(state)], state[1] >> BITS * (state[0] - 1)] = i
-    stopped = np.repeat(np.arange(len(states), 2 * len(states), dtype=np.int32), SYMBOLS).reshape(-1, SYMBOLS)
-    log10 = np.log10(np.array([chance[state] for state in states]))
-    log10[:, 1] -= np.log10(OTHER_CHARACTERS)
-    return SuffixTree(alphabet, np.concatenate([longer, stopped]), log10.astype(np.float32))
+    Depth by depth, ``chance`` is the smoothed probability after the context and
+    ``best`` that after its longest suffix that is a state.
+    """
+
+    def at_depth(depth: int) -> DataFrame:
+        return grams.groupBy(*shorten(depth)).agg(F.sum("n").alias("n"), F.sum("asked").alias("asked"))
+
+    n, kinds = at_depth(0).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    chance = (F.col("n") + kinds / CHARACTERS) / (n + kinds) if n else F.lit(1 / CHARACTERS)
+    scored = at_depth(0).select("near", "far", "asked", chance.alias("chance"), chance.alias("best"))
+    context = Window.partitionBy("near", F.col("far").bitwiseAND(F.lit((1 << 2 * BITS) - 1)))
+    seen = F.col("n") > 0
+    for depth in range(1, DEPTH + 1):
+        near, far = shorten(depth - 1)
+        suffixes = scored.select(F.col("near").alias("_near"), F.col("far").alias("_far"), F.col("chance").alias("shorter"), "best")
+        rows = at_depth(depth).withColumns({"_near": near, "_far": far}).join(suffixes, ["_near", "_far"])
+        # The suffix weighs more where more characters can follow.
+        rows = rows.withColumns({"total": F.sum("n").over(context), "weight": F.count_if(seen).over(context)})
+        smoothed = F.try_divide(F.col("n") + F.col("weight") * F.col("shorter"), F.col("total") + F.col("weight"))
+        rows = rows.withColumn("chance", F.coalesce(smoothed, "shorter"))
+        # All characters not seen after the context have the suffix's probabilities times the same factor.
+        factor = F.try_divide("weight", F.col("total") + F.col("weight"))
+        unseen = F.greatest(1 - F.sum(F.when(seen, F.col("shorter"))).over(context), F.lit(0.0))
+        of_seen = F.sum(F.when(seen, F.col("chance") * F.log(F.col("chance") / F.col("shorter")))).over(context)
+        is_state = (F.col("total") >= LEAST_SEEN) & (of_seen + unseen * factor * F.log(factor) >= DIVERGENCE)
+        best = F.when(is_state, F.col("chance")).otherwise(F.col("best"))
+        scored = rows.select("near", "far", "asked", "chance", best.alias("best"))
+    scored.where("asked > 0").select("near", "far", "asked", F.log10("best").alias("log10")).write.mode("overwrite").parquet(path)
+    return grams.sparkSession.read.parquet(path)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -204,8 +193,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work = new_work_dir(spark, "language-model")
     words = count_words(training, f"{work}/words")
-    alphabet = common_characters(words)
-    tree = grow_tree(count_contexts(training, alphabet, f"{work}/grams"), alphabet)
+    grams = score_grams(count_grams(docs, training, f"{work}/grams"), f"{work}/gram-scores")
+    characters = grams.agg(F.sum("asked")).first()[0] or 0
+    frequent = FrequentScores.of(grams.where(F.col("asked") >= GRAM_SHARE * characters))
     ends = training.count()
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = n_words + ends, distinct + (ends > 0)
@@ -220,6 +210,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 texts = [words_of(t.as_py()) for t in some["text"]]
                 rare = [[w for w in words if w not in log_counts] for words in texts]
                 known = [len(a) - len(b) for a, b in zip(texts, rare, strict=True)]
+                scores, rare_grams = [], []
+                for words in texts:
+                    near, far = to_grams(words)
+                    found, other = frequent.look_up(near, far)
+                    scores.append(found)
+                    rare_grams.append((near[other], far[other]))
+                ends_at = pa.array(np.cumsum([0] + [len(near) for near, _ in rare_grams]), pa.int32())
+                near, far = (np.concatenate(column) for column in zip(*rare_grams, strict=True))
                 sums = [sum(map(log_counts.get, words, repeat(0.0))) for words in texts]
                 yield pa.record_batch(
                     [
@@ -227,14 +225,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                         pa.array([len(t) + 1 for t in texts], pa.int64()),
                         pa.array(known, pa.int64()),
                         pa.array(sums, pa.float64()),
-                        pa.array(tree.score(texts)),
+                        pa.array(scores, pa.float64()),
                         pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string())),
+                        pa.ListArray.from_arrays(ends_at, pa.StructArray.from_arrays([near, far], ["near", "far"])),
                     ],
-                    ["doc_id", "n_tokens", "known", "log_counts", "score", "rare"],
+                    ["doc_id", "n_tokens", "known", "log_counts", "found_score", "rare", "rare_grams"],
                 )
 
     scored = docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, known long, log_counts double, score double, rare array<string>"
+        score,
+        "doc_id long, n_tokens long, known long, log_counts double, found_score double, rare array<string>, "
+        "rare_grams array<struct<near:long,far:long>>",
     )
     scored.withColumn("row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{work}/scored")
     scored = spark.read.parquet(f"{work}/scored")
@@ -244,12 +245,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("found_log"))
     )
+    joined = (
+        scored.select("row", F.inline("rare_grams"))
+        .join(grams.select("near", "far", "log10"), ["near", "far"])
+        .groupBy("row")
+        .agg(F.sum("log10").alias("joined_score"))
+    )
     log_sum = F.col("log_counts") + F.coalesce("found_log", F.lit(0.0)) + float(np.log10(ends + 1))
-    return scored.drop("rare").join(found, "row", "left").select(
+    return scored.drop("rare", "rare_grams").join(found, "row", "left").join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("found", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (log_sum - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        "score",
+        (F.col("found_score") + F.coalesce("joined_score", F.lit(0.0))).alias("score"),
     )
