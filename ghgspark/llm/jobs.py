@@ -86,9 +86,9 @@ def token_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document a mix of all sources to the target weights takes."""
+    """How many words of every document a mix of all sources to the target weights takes, and where they begin."""
     mixed = mixing.mix_sources(read(spark, root, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "slot")
 
 
 def nearest_neighbours_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Mix text sources to target weights in a low-discrepancy order.
 
-The mix is a row of slots of equal token count.  Slot t asks for the source in
-whose share of [0, 1) the golden-ratio point frac(t * phi) lies, so every
-stretch of slots is close to the target weights.  The slots of a source are
-ranked; the slot of rank r takes the r-th block of the source's shuffled
-documents, laid out twice in a row.
+The shuffled documents of a source, laid out twice in a row, are taken up to
+exactly its target.  The order of the mix is a row of slots of ``BLOCK_WORDS``
+words.  Slot t asks for the source in whose share of [0, 1) the golden-ratio
+point frac(t * phi) lies, so every stretch of slots is close to the target
+weights.  The slots of a source are ranked; the slot of rank r holds the r-th
+block of what is taken of the source.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ghgspark.session import new_work_dir
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
-SLOTS = 1 << 16
+BLOCK_WORDS = 512
 GOLDEN = (math.sqrt(5) - 1) / 2
 # Pieces that a long running sum is split into, so that no source and no row of slots is summed by one task.
 PIECES = 1024
@@ -95,14 +96,15 @@ def source_schedule(targets: DataFrame, slots: int) -> DataFrame:
     return running_sum(asked, ["slot"], "one", "block").select("slot", "key", "block")
 
 
-def mix_sources(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``, one row per input row.
+def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``slot``, one row per input row.
 
     ``size`` counts words.  ``taken`` is how many words of the document the mix
-    takes, repeats counted, at most ``MOST_REPEATS`` times its size.  Documents
-    of a source are shuffled by a hash of id and text, so reruns agree.
-    Documents without words are never taken.  The mix has ``slots`` slots, or
-    one per word where that is fewer.
+    takes, repeats counted, at most ``MOST_REPEATS`` times its size; those of a
+    source add up to its target, to the nearest word.  ``slot`` is where in the
+    mix the document first begins, null if it isn't taken; blocks for which a
+    source has no slot left come at the end.  Documents of a source are shuffled
+    by a hash of id and text, so reruns agree.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "document-sizes")
@@ -112,22 +114,17 @@ def mix_sources(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     ).write.mode("overwrite").parquet(path)
     sized = spark.read.parquet(path)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    block_size = max(1, math.ceil(total / slots))
-    schedule = source_schedule(targets, math.ceil(total / block_size))
+    slots = math.ceil((targets.agg(F.sum("target")).first()[0] or 0.0) / block_words)
+    schedule = source_schedule(targets, slots)
 
     known = targets.withColumn("key", source_key(F.col("source"))).drop("source")
     placed = running_sum(sized.withColumn("piece", F.pmod("order", F.lit(PIECES))), ["order", "doc_id"], "size", "start")
-    placed = placed.join(known, "key")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)))
-    laid = placed.where("size > 0").withColumn("copy", copies)
-    laid = laid.withColumn("from", F.col("start") + F.col("copy") * F.col("source_size"))
-    first, last = F.floor(F.col("from") / block_size), F.floor((F.col("from") + F.col("size") - 1) / block_size)
-    parts = laid.select("key", "start", "from", "size", F.explode(F.sequence(first, last)).alias("block"))
-    inside = F.least(F.col("from") + F.col("size"), (F.col("block") + 1) * block_size) - F.greatest(
-        F.col("from"), F.col("block") * block_size
-    )
-    taken = parts.join(schedule, ["key", "block"]).groupBy("key", "start", "size").agg(F.sum(inside).alias("taken"))
-    return placed.join(taken, ["key", "start", "size"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    left = F.round("target") - F.col("start")
+    copies = [F.greatest(F.lit(0), F.least("size", left - copy * F.col("source_size"))) for copy in range(MOST_REPEATS)]
+    taken = placed.join(known, "key").withColumn("taken", sum(copies[1:], copies[0]).cast("long"))
+    # Documents that aren't taken get blocks that don't exist, many of them, so that they don't meet in one task.
+    block = F.when(F.col("taken") > 0, F.floor(F.col("start") / block_words)).otherwise(-1 - F.col("piece"))
+    slot = F.when(F.col("taken") > 0, F.coalesce("slot", F.lit(slots).cast("long")))
+    return taken.withColumn("block", block).join(schedule, ["key", "block"], "left").select(
+        "doc_id", "source", "size", "source_size", "target", "taken", slot.alias("slot")
     )
