@@ -3,9 +3,11 @@
 The three patterns label credentials.  From a bounded sample of them one
 probabilistic automaton is inferred per kind: the values form a prefix tree
 over character classes, and states whose next-class and end frequencies agree
-within a Hoeffding bound are merged.  Another automaton describes ordinary
-long tokens.  A token that no pattern caught is reported when a credential
-format explains it far better than ordinary text does.
+within a Hoeffding bound are merged.  Another automaton describes the tokens
+of ordinary text, each with the weight of the documents that hold it: words
+recur, while credentials nobody labelled are mostly seen once.  A token that no
+pattern caught is reported when a credential format explains it far better
+than ordinary text does.
 """
 
 from __future__ import annotations
@@ -31,13 +33,14 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-HAS_DIGIT = re.compile(r"[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 
 # Distinct values of each kind that an automaton is inferred from, those with the least hash.
 SAMPLE_VALUES = 600
 # How much likelier (natural log) a credential format must make a token than ordinary text does.
 MARGIN = math.log(1e4)
+# Judged formats that a task remembers.
+FORMATS_AT_ONCE = 200_000
 
 CLASSES = {"0": "0123456789", "a": "abcdef", "z": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "Z": "GHIJKLMNOPQRSTUVWXYZ"}
 CLASS_OF = {ord(c): name for name, chars in CLASSES.items() for c in chars}
@@ -60,9 +63,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def other_tokens(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """Long tokens with a digit that no span touches."""
+    """Tokens as long as a labelled credential that no span touches."""
     for m in CANDIDATE.finditer(text):
-        if HAS_DIGIT.search(m[0]) and not any(s[0] < m.end() and m.start() < s[1] for s in spans):
+        if not any(s[0] < m.end() and m.start() < s[1] for s in spans):
             yield *m.span(), m[0]
 
 
@@ -143,49 +146,85 @@ class FormatAutomaton:
         return total
 
 
+def is_credential(classes: str, formats: dict[str, FormatAutomaton], margin: float = MARGIN) -> bool:
+    """Whether a credential format explains a token, given by its character classes, far better than ordinary text does.
+
+    Capitals are ordinary where small letters are.  Numbers, dates and addresses
+    without letters can't be told from credentials by format and count as ordinary.
+    """
+    learned = [formats[kind] for kind in KINDS if formats[kind].arcs[0]]
+    if not learned or not classes.strip("0+/_.=-"):
+        return False
+    usual = formats[ORDINARY].log_likelihood(classes.lower() if classes.isupper() else classes)
+    return max(f.log_likelihood(classes) for f in learned) > usual + margin
+
+
 def learn_formats(docs: DataFrame, sample_values: int = SAMPLE_VALUES) -> dict[str, FormatAutomaton]:
     """Automata per kind and for ordinary tokens, from a sample of all documents' values.
 
     The sample holds the ``sample_values`` distinct values of each kind with the
-    least hash, whatever the number of documents.
+    least hash, whatever the number of documents.  Ordinary tokens are hashed
+    with their document's id, so one that many documents hold counts often.
     """
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, dict[str, int]] = {kind: {} for kind in (*KINDS, ORDINARY)}
+        found: dict[str, set[tuple[int, str]]] = {kind: set() for kind in (*KINDS, ORDINARY)}
+        highest = dict.fromkeys(found, 1 << 63)
+
+        def cut() -> None:
+            for kind, values in found.items():
+                if len(values) > sample_values:
+                    found[kind] = set(sorted(values)[:sample_values])
+                    highest[kind] = max(found[kind])[0]
+
         for batch in batches:
-            for text in batch["text"]:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py() or ""
                 spans = pattern_spans(text)
-                for kind, value in [(s[2], s[3]) for s in spans] + [(ORDINARY, t[2]) for t in other_tokens(text, spans)]:
-                    found[kind][value] = xxhash.xxh64_intdigest(value) >> 1
-            for kind, values in found.items():
-                if len(values) > sample_values:
-                    found[kind] = dict(sorted(values.items(), key=lambda x: (x[1], x[0]))[:sample_values])
-        rows = [(kind, value, order) for kind, values in found.items() for value, order in values.items()]
+                values = [(kind, value, value) for _, _, kind, value in spans]
+                values += [(ORDINARY, value, f"{doc_id} {value}") for _, _, value in other_tokens(text, spans)]
+                for kind, value, hashed in values:
+                    order = xxhash.xxh64_intdigest(hashed) >> 1
+                    if order <= highest[kind]:
+                        found[kind].add((order, value))
+                if len(found[ORDINARY]) > 4 * sample_values:
+                    cut()
+            cut()
+        rows = [(kind, value, order) for kind, values in found.items() for order, value in values]
         if rows:
             yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["kind", "value", "order"])
 
     path = new_work_dir(docs.sparkSession, "secret-formats")
-    docs.select("text").mapInArrow(sample, "kind string, value string, order long").write.mode("overwrite").parquet(path)
+    docs.select("doc_id", "text").mapInArrow(sample, "kind string, value string, order long").write.mode("overwrite").parquet(path)
     sampled = docs.sparkSession.read.parquet(path).distinct()
     formats = {}
     for kind in (*KINDS, ORDINARY):
         least = sampled.where(F.col("kind") == kind).orderBy("order", "value").limit(sample_values)
-        formats[kind] = FormatAutomaton(row.value for row in least.select("value").collect())
+        values = [row.value for row in least.select("value").collect()]
+        formats[kind] = FormatAutomaton(values)
+    # The sample of ordinary text may hold credentials too: learn it again without those that stand out.
+    formats[ORDINARY] = FormatAutomaton([v for v in values if not is_credential(v.translate(CLASS_OF), formats)])
     return formats
 
 
 def span_finder(formats: dict[str, FormatAutomaton], margin: float = MARGIN) -> Callable[[str], list[Span]]:
     """A function that gives all spans of a text, by start and then kind."""
-    learned = [formats[kind] for kind in KINDS if formats[kind].arcs[0]]
-    ordinary = formats[ORDINARY]
+    judged: dict[str, bool] = {}
+
+    def stands_out(value: str) -> bool:
+        classes = value.translate(CLASS_OF)
+        if classes not in judged:
+            if len(judged) >= FORMATS_AT_ONCE:
+                judged.clear()
+            judged[classes] = is_credential(classes, formats, margin)
+        return judged[classes]
 
     def find(text: str) -> list[Span]:
         spans = pattern_spans(text)
         added = [
             (start, end, LEARNED, value)
             for start, end, value in other_tokens(text, spans)
-            if learned and max(f.log_likelihood(value) for f in learned) > ordinary.log_likelihood(value) + margin
+            if stands_out(value)
         ]
         return sorted(spans + added, key=lambda s: s[0]) if added else spans
 
