@@ -8,12 +8,26 @@ search hit, with digests in place of long values.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgspark.llm import bpe, jaccard_join, mixing, neighbours, quality, secret_scan, suffix_lm, token_files, url_filter
+from ghgspark.llm import (
+    bpe,
+    jaccard_join,
+    mixing,
+    neighbours,
+    quality,
+    ranked_search,
+    repeats,
+    secret_scan,
+    suffix_lm,
+    token_files,
+    url_filter,
+    vector_codes,
+)
 from ghgspark.session import new_work_dir
 from ghgspark.sources.tables import table_path
 
@@ -106,3 +120,34 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
 def jaccard_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return jaccard_join.link_documents(read(spark, root, "documents"), shingle_words=3, percent=90)
+
+
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes and more that occur again, as a digest."""
+    cleaned = repeats.remove_repeats(read(spark, root, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as four bytes, with its squared error and the error of all vectors with its label."""
+    coded, books = vector_codes.compress_vectors(read(spark, root, "embeddings"))
+    path = new_work_dir(spark, "vector-codes")
+    coded.write.mode("overwrite").parquet(path)
+    coded = spark.read.parquet(path)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def ranked_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return ranked_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
