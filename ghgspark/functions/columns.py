@@ -76,8 +76,8 @@ def short_scale(c: ColumnOrName) -> Column:
     """Short-scale label: 1.2G, 3.4M, 56K or 789.
 
     Values of at least 1e9 are shown in G and of at least 1e6 in M with one
-    decimal, of at least 1e3 in K with none; smaller values, negatives
-    included, are shown whole.  Numbers carry ',' thousands separators.
+    decimal, of at least 1e3 in K with none, all with ',' thousands separators.
+    Smaller values, all negatives included, are shown whole without separators.
     """
     v = _col(c)
     return (
@@ -85,5 +85,5 @@ def short_scale(c: ColumnOrName) -> Column:
         .when(v >= 1e9, F.concat(F.format_number(v / 1e9, 1), F.lit("G")))
         .when(v >= 1e6, F.concat(F.format_number(v / 1e6, 1), F.lit("M")))
         .when(v >= 1e3, F.concat(F.format_number(v / 1e3, 0), F.lit("K")))
-        .otherwise(F.format_number(v, 0))
+        .otherwise(no_decimals(v, 0))
     )

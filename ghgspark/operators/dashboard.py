@@ -201,13 +201,17 @@ def quantile_bins(hot: DataFrame, approximate: bool = False) -> DataFrame:
             _quantiles("emissions_year", SIZE_PROBABILITIES, approximate).alias("s"),
         )
     ).scalar()
-    x = hot.withColumn("_edges", both)
+    return classify(hot.withColumn("_edges", both), ["iso3_country"])
+
+
+def classify(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bins and classes of rows that carry their edges: ``_edges.c`` of change, ``_edges.s`` of emissions."""
     ce, se = F.col("_edges.c"), F.col("_edges.s")
     cbin = bin_index(F.col("change"), ce)
     sbin = bin_index(F.col("emissions_year"), se)
     top_index = F.size(se) - 2
-    return x.select(
-        "iso3_country",
+    return hot.select(
+        *keys,
         "change",
         cbin.cast("int").alias("change_bin"),
         F.get(ce, cbin).alias("change_lower"),

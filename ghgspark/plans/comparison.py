@@ -139,6 +139,15 @@ def world_sector_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     return compare.world_sector_comparison(_harmonized(t), COMPARE_YEAR, base=_baseline_rows(t))
 
 
+def baseline_range_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where the baseline's sector estimates lie outside the range of all other annual inventories."""
+    t = Tables(spark, root)
+    pieces = crosswalk.crosswalk_pieces(t.sector_crosswalk)
+    annual = compare.harmonize(t.annual_inventories, t.gas_gwp, pieces)
+    base = compare.harmonize_baseline(t.annual_inventories, pieces)
+    return compare.baseline_range_check(compare.sector_comparison_table(annual, base=base))
+
+
 def sector_comparison_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The comparison table for every year of the baseline, written partitioned by year.
 
@@ -392,6 +401,23 @@ SELECT *, round_even(sum(emissions_quantity) OVER (PARTITION BY year, iso3_count
 FROM kept
 """
 
+BASELINE_RANGE_CHECK_SQL = f"""
+WITH r AS ({SECTOR_COMPARISON_REPORT_SQL.replace("inventory_facts", "annual_inventories")}),
+o AS (
+  SELECT iso3_country, parent_sector, year, max(emissions_quantity) FILTER (WHERE inventory = 'orbit_obs') AS baseline,
+         list_sort(list(emissions_quantity) FILTER (WHERE inventory <> 'orbit_obs')) AS others
+  FROM r WHERE emissions_quantity <> 0 GROUP BY ALL
+),
+m AS (
+  SELECT iso3_country, parent_sector, year, baseline, CAST(len(others) AS INTEGER) AS n_others, others[1] AS lowest,
+         (others[(len(others) + 1) // 2] + others[(len(others) + 2) // 2]) / 2 AS median, others[len(others)] AS highest
+  FROM o WHERE baseline IS NOT NULL AND len(others) > 0
+)
+SELECT *, CASE WHEN baseline < lowest THEN 'below' WHEN baseline > highest THEN 'above' ELSE 'within' END AS position,
+       CASE WHEN baseline < lowest THEN baseline - lowest WHEN baseline > highest THEN baseline - highest ELSE 0 END AS gap
+FROM m
+"""
+
 WORLD_SECTOR_COMPARISON_SQL = f"""
 WITH {harmonized_sql()},
 bp AS (SELECT DISTINCT parent_sector FROM h WHERE reporting_entity = 'orbit_obs' AND parent_sector IS NOT NULL),

@@ -323,7 +323,7 @@ def _short_scale_sql(v: str) -> str:
     return (
         f"CASE WHEN {v} IS NULL THEN NULL WHEN {v} >= 1e9 THEN format('{{:,.1f}}', {v} / 1e9) || 'G' "
         f"WHEN {v} >= 1e6 THEN format('{{:,.1f}}', {v} / 1e6) || 'M' "
-        f"WHEN {v} >= 1e3 THEN format('{{:,.0f}}', {v} / 1e3) || 'K' ELSE format('{{:,.0f}}', {v}) END"
+        f"WHEN {v} >= 1e3 THEN format('{{:,.0f}}', {v} / 1e3) || 'K' ELSE format('{{:.0f}}', {v}) END"
     )
 
 

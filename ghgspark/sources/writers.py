@@ -7,9 +7,10 @@ Each writer returns the table as read back from where it was written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ghgspark.session import new_work_dir
 
@@ -68,3 +69,33 @@ def write_csv_report(
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a CSV report written by :func:`write_csv_report`."""
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def write_changed_releases(
+    source: DataFrame, build: Callable[[DataFrame], DataFrame], path: str, keys: Sequence[str] = ("gas", "snapshot")
+) -> DataFrame:
+    """Keep the table ``build(source)`` under ``path`` current, release by release; return it read back.
+
+    ``<path>/releases`` lists the releases that the table holds, each with its
+    number of rows and a checksum of them.  Only new and changed releases are
+    built, and only their partitions are written; without any, nothing is.  A
+    release is listed once its rows are written, so a run that breaks off is
+    made up for by the next.  ``build`` must keep ``keys`` and treat every
+    release by itself.
+    """
+    spark, listed, rows = source.sparkSession, f"{path}/releases", f"{path}/rows"
+    checksum = F.sum(F.xxhash64(*source.columns).cast("decimal(38,0)"))
+    releases = source.groupBy(*keys).agg(F.count("*").alias("n_rows"), checksum.cast("string").alias("checksum"))
+    releases.limit(0).write.mode("append").partitionBy(*keys).parquet(listed)  # makes the list if there is none
+    known = spark.read.schema(releases.schema).parquet(listed)
+    # One row per release, a few hundred at most.
+    changed = releases.join(known, [*keys, "n_rows", "checksum"], "left_anti").toArrow()
+    table = build(source)
+    if changed.num_rows:
+        fresh = spark.createDataFrame(changed, releases.schema)
+        built = build(source.join(F.broadcast(fresh), list(keys), "left_semi"))
+        for part, target in ((built.hint("rebalance", *keys), rows), (fresh, listed)):
+            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(target)
+    elif known.isEmpty():
+        return table
+    return spark.read.schema(table.schema).parquet(rows).select(*table.columns)

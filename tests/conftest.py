@@ -22,6 +22,7 @@ TABLES = [
     "sector_crosswalk",
     "formula_sheet",
     "inventory_facts",
+    "annual_inventories",
     "sector_snapshot",
     "asset_emissions",
     "city_keys",

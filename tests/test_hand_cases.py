@@ -286,7 +286,7 @@ def test_net_and_gross_over_parts(spark):
 def test_short_scale_labels(spark):
     df = spark.createDataFrame([(v,) for v in [1_234_567_890.0, 2_500_000.0, 12_345.0, 999.0, -12_345.0]], "v double")
     got = [r[0] for r in df.select(short_scale("v")).collect()]
-    assert got == ["1.2G", "2.5M", "12K", "999", "-12,345"]
+    assert got == ["1.2G", "2.5M", "12K", "999", "-12345"]
 
 
 def test_hotspots_need_both_years(spark):

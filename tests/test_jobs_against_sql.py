@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from ghgspark.plans import comparison, dashboard, ingest, normalization, reconciliation
+from ghgspark.plans import comparison, dashboard, extracts, ingest, normalization, reconciliation
 from tests.conftest import assert_same, data_dir, duck
 
-MODULES = [comparison, normalization, reconciliation, dashboard, ingest]
+MODULES = [comparison, normalization, reconciliation, dashboard, extracts, ingest]
 
 
 def _jobs():
@@ -29,7 +29,7 @@ JOBS = _jobs()
 
 
 def test_every_job_with_sql_is_collected():
-    assert len(JOBS) >= 68
+    assert len(JOBS) >= 77
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
