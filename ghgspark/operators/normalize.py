@@ -93,11 +93,10 @@ def add_co2e(
     first) or ``"raise"`` (the job fails on such a gas), optionally per
     inventory as a mapping with a ``"*"`` default.
 
-    Plan: the facts are shuffled once, by K; the per-(K, gas) mean and the
-    per-K CO2e then run inside that partitioning.  The per-inventory gas
-    sets (one row per inventory, from a map-side partial aggregate) are
-    counted and broadcast when small, as they always are in practice;
-    the gas table is reference data and always broadcast.
+    Plan: rows are averaged per K and gas before they are shuffled, so a key
+    with many repeats is one row per task.  The gas sets (one row per inventory)
+    come from the same means, whose shuffle Spark runs once for both.  The gas
+    table is reference data and always broadcast.
     """
     if isinstance(on_unknown, str):
         modes: Mapping[str, str] = {"*": on_unknown}
@@ -118,28 +117,20 @@ def add_co2e(
     base = facts.where(~F.col("gas").isin(*CO2E_GASES))
     if inventories is not None:
         base = base.where(entity.isin(*list(inventories)))
-    base = base.join(F.broadcast(_trimmed_gwp(gwp)), on="gas", how="left")
+    means = base.groupBy(*PERIOD_KEYS, "gas").agg(F.avg(F.coalesce("emissions_quantity", F.lit(0.0))).alias("q"))
+    means = means.join(F.broadcast(_trimmed_gwp(gwp)), on="gas", how="left")
     known = F.col("gwp_100yr").isNotNull()
-    base = base.where(known | ~drops)
+    means = means.where(known | ~drops)
     checked = F.when(
         known, F.col("gwp_100yr")
     ).otherwise(F.raise_error(F.concat(F.lit("gas missing from the GWP table: "), F.col("gas"))).cast("double"))
-    base = base.withColumn("gwp_100yr", checked)
-
-    means = (
-        base.repartition(*PERIOD_KEYS)
-        .groupBy(*PERIOD_KEYS, "gas")
-        .agg(
-            F.avg(F.coalesce("emissions_quantity", F.lit(0.0))).alias("q"),
-            F.first("gwp_100yr").alias("g100"),
-            F.first("gwp_20yr").alias("g20"),
-        )
-    )
-    gas_sets = base.groupBy("reporting_entity").agg(F.array_sort(F.collect_set("gas")).alias("gases"))
-    per_key = means.groupBy(*PERIOD_KEYS).agg(
+    # A mean is never null; naming it keeps the shuffled rows equal to those of the other branch.
+    reported = F.when(F.col("q").isNotNull(), F.col("gas"))
+    gas_sets = means.groupBy("reporting_entity").agg(F.array_sort(F.collect_set(reported)).alias("gases"))
+    per_key = means.withColumn("gwp_100yr", checked).groupBy(*PERIOD_KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("gas", "q"))).alias("q_by_gas"),
-        F.sum(F.col("q") * F.col("g100")).alias("co2e_100yr"),
-        F.sum(F.col("q") * F.col("g20")).alias("co2e_20yr"),
+        F.sum(F.col("q") * F.col("gwp_100yr")).alias("co2e_100yr"),
+        F.sum(F.col("q") * F.col("gwp_20yr")).alias("co2e_20yr"),
     )
     rows = F.concat(
         F.transform(
@@ -168,11 +159,18 @@ def add_co2e(
     )
 
 
-def forward_fill(annual: DataFrame, cap: int | None = 2023) -> DataFrame:
+def reported_years(facts: DataFrame, gases: Sequence[str] = SINGLE_GASES) -> DataFrame:
+    """The ``year`` of every row that :func:`annualize` sums."""
+    return facts.where(F.col("gas").isin(*gases)).select(F.year("start_time").alias("year"))
+
+
+def forward_fill(annual: DataFrame, cap: int | None = 2023, years: DataFrame | None = None) -> DataFrame:
     """Dense annual series with interior and trailing gaps carried forward.
 
     The year axis is every year present anywhere in ``annual`` (a scalar
     subquery, so it is computed once and shipped to the tasks as a value).
+    ``years`` has the same years, for an ``annual`` that is costly to compute
+    twice: :func:`reported_years` reads them without summing anything.
     Leading gaps stay null.  ``last_true_year`` is the series' last year
     with a value; ``is_forward_filled`` marks series that stopped reporting
     before ``min(year, cap)``; ``is_imputed`` marks every filled cell.
@@ -180,7 +178,7 @@ def forward_fill(annual: DataFrame, cap: int | None = 2023) -> DataFrame:
     One shuffle: the series are grouped once, densified by exploding the
     axis, and filled by a window over the same partitioning.
     """
-    axis = annual.select(F.array_sort(F.collect_set("year"))).scalar()
+    axis = (annual if years is None else years).select(F.array_sort(F.collect_set("year"))).scalar()
     per_series = annual.groupBy(*SERIES_KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("year", "emissions_quantity"))).alias("by_year"),
         F.max(F.when(F.col("emissions_quantity").isNotNull(), F.col("year"))).alias("last_true_year"),

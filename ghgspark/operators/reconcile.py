@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ghgspark.functions import sum_or_null, sum_strict
 from ghgspark.operators.crosswalk import formula_terms
-from ghgspark.operators.normalize import DEFAULT_BASELINE, annualize, forward_fill, with_subtract_regime
+from ghgspark.operators.normalize import DEFAULT_BASELINE, annualize, forward_fill, reported_years, with_subtract_regime
 from ghgspark.sources.writers import write_partitioned
 
 FORMULA = ["iso3_country", "target_sector", "inventory"]
@@ -33,6 +33,18 @@ HORIZON_FACTORS = {
     "20-year": {"ch4": 84.0, "n2o": 264.0},
 }
 GASES = ("all", "co2", "ch4", "n2o")
+RECONCILED = [
+    "inventory",
+    "iso3_country",
+    "target_sector",
+    "gas",
+    "horizon",
+    "data_available",
+    "last_true_year",
+    "is_forward_filled",
+    "year",
+    "emissions_quantity",
+]
 HORIZONS = ("none", "100-year", "20-year", "both")
 VIEWS = ("sector", "gas")
 
@@ -251,7 +263,7 @@ class Reconciliation:
     ):
         self.baseline = baseline
         self.years = list(years)
-        filled = forward_fill(annualize(facts), cap)
+        filled = forward_fill(annualize(facts), cap, reported_years(facts))
         if materialize:
             filled = write_partitioned(facts.sparkSession, filled, "filled_series")
         self.filled = filled
@@ -288,24 +300,35 @@ def reconcile(rec: Reconciliation, gas: str = "all", horizon: str = "100-year")
     validate_view(gas, horizon)
     horizons = ("100-year", "20-year") if horizon == "both" else (horizon,)
     levels = ("gas", "total") if gas == "all" else ("gas",)
-    rolled = rec.in_years(rec.rolled(*horizons)).where(F.col("level").isin(*levels))
-    has_base = F.max(F.col("inventory") == rec.baseline).over(Window.partitionBy("iso3_country", "target_sector"))
-    out = rolled.withColumn("_base", has_base).where("_base").join(rec.availability(), on=FORMULA)
+    out = _comparable(rec, horizons, levels)
     if gas != "all":
         out = out.where(F.col("gas") == gas)
         out = out.join(sectors_with_gas(rec.filled, rec.baseline, gas), "target_sector", "left_semi")
-    return out.select(
-        "inventory",
-        "iso3_country",
-        "target_sector",
-        "gas",
-        "horizon",
-        "data_available",
-        "last_true_year",
-        "is_forward_filled",
-        "year",
-        "emissions_quantity",
+    return out.select(*RECONCILED)
+
+
+def _comparable(rec: Reconciliation, horizons: Sequence[str], levels: Sequence[str]) -> DataFrame:
+    """Rolled-up rows of the run's years, with availability, for country-sectors that have the baseline."""
+    rolled = rec.in_years(rec.rolled(*horizons)).where(F.col("level").isin(*levels))
+    has_base = F.max(F.col("inventory") == rec.baseline).over(Window.partitionBy("iso3_country", "target_sector"))
+    return rolled.withColumn("_base", has_base).where("_base").join(rec.availability(), on=FORMULA)
+
+
+def reconcile_views(rec: Reconciliation) -> DataFrame:
+    """:func:`reconcile` for every valid gas and single horizon at once, told apart by ``gas_view`` and ``horizon``.
+
+    The terms are rolled up once under all horizons; each row then goes to the
+    one or two views that show it.
+    """
+    rows = _comparable(rec, list(HORIZON_FACTORS), ("gas", "total"))
+    baseline = rec.filled.where(F.col("reporting_entity") == rec.baseline)
+    world = baseline.groupBy(F.col("original_inventory_sector").alias("target_sector"), "gas", "year").agg(
+        F.sum("emissions_quantity").alias("world")
     )
+    with_gas = world.where("world <> 0").select("target_sector", "gas").distinct().withColumn("has_gas", F.lit(True))
+    single = (F.col("level") == "gas") & F.col("has_gas") & ((F.col("gas") != "co2") | (F.col("horizon") == "none"))
+    views = F.array_compact(F.array(F.when(F.col("horizon") != "none", F.lit("all")), F.when(single, F.col("gas"))))
+    return rows.join(with_gas, ["target_sector", "gas"], "left").select(F.explode(views).alias("gas_view"), *RECONCILED)
 
 
 def ratio_to_baseline(reconciled: DataFrame, baseline: str = DEFAULT_BASELINE) -> DataFrame:

@@ -39,7 +39,8 @@ def add_co2e_job(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill_job(spark: SparkSession, root: str) -> DataFrame:
     """Dense annual series with gaps carried forward and fill flags."""
-    return normalize.forward_fill(normalize.annualize(Tables(spark, root).inventory_facts), FILL_CAP)
+    facts = Tables(spark, root).inventory_facts
+    return normalize.forward_fill(normalize.annualize(facts), FILL_CAP, normalize.reported_years(facts))
 
 
 def latest_period_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,8 @@ The SQL constants state the same results for DuckDB over the raw tables.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ghgspark.operators import reconcile as rc
@@ -66,10 +64,7 @@ def reconcile_sectors_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reconciliation_gas_views_job(spark: SparkSession, root: str) -> DataFrame:
     """Reconciled sectors of the annual inventories under every valid choice of gas and horizon."""
-    run = _run(spark, root, table="annual_inventories")
-    views = [("all", "both"), ("co2", "none"), *((gas, h) for gas in ("ch4", "n2o") for h in ("none", "both"))]
-    parts = [rc.reconcile(run, gas, horizon).withColumn("gas_view", F.lit(gas)) for gas, horizon in views]
-    return reduce(DataFrame.unionByName, parts).select(
+    return rc.reconcile_views(_run(spark, root, table="annual_inventories")).select(
         "gas_view",
         "horizon",
         "inventory",

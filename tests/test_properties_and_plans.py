@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,3 +251,27 @@ def test_unpartitioned_windows_only_over_bounded_rows(spark):
         if _has_unpartitioned_window(plan_of(job(spark, data_dir("sf0.001"))))
     }
     assert found == BOUNDED_GLOBAL_WINDOWS
+
+
+def test_facts_are_averaged_before_they_are_shuffled_and_read_once(t):
+    df = normalize.add_co2e(t.inventory_facts, t.gas_gwp, on_unknown="drop")
+    assert re.search(r"Exchange hashpartitioning\(reporting_entity[^\n]*\n[^\n]*partial_avg", plan_of(df))
+    df.collect()
+    assert "ReusedExchange" in plan_of(df)
+
+
+def test_the_fill_sums_the_facts_once(t):
+    annual = normalize.annualize(t.inventory_facts)
+    once = normalize.forward_fill(annual, 2023, normalize.reported_years(t.inventory_facts))
+    assert plan_of(once).count("partial_sum(emissions_quantity") == 1
+    assert rows(once.collect()) == rows(normalize.forward_fill(annual, 2023).collect())
+
+
+def test_all_views_equal_reconciling_each(spark):
+    small = Tables(spark, data_dir("sf0.001"))
+    run = reconcile.Reconciliation(small.annual_inventories, small.formula_sheet, small.countries, materialize=True)
+    views = reconcile.reconcile_views(run).cache()
+    for gas, horizon in (("all", "100-year"), ("co2", "none"), ("ch4", "20-year"), ("n2o", "none")):
+        own = views.where((F.col("gas_view") == gas) & (F.col("horizon") == horizon)).drop("gas_view")
+        assert rows(own.collect()) == rows(reconcile.reconcile(run, gas, horizon).collect())
+        assert own.count() > 0
