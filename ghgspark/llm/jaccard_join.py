@@ -1,8 +1,11 @@
 """Link documents whose word shingles overlap: an exact, size-aware Jaccard self-join.
 
 Equal sets are joined first, by a digest, and one document stands for them.
-All sets are then read in one global order, frequent shingles last.  Two sets
-above the threshold have their first common shingles near the front of both:
+All sets are then read in one global order, frequent shingles last, so that
+documents with a passage in common but little else don't meet.  Any order that
+is the same for all sets is exact; this one follows rounded counts in a table of
+fixed size.  Two sets above the threshold have their first common shingles near
+the front of both:
   * a small set is indexed under every pair (subset of size two) of its front;
   * a large set is indexed under every single shingle of a slightly shorter
     front, as in an inverted list.
@@ -29,8 +32,12 @@ from ghgspark.session import new_work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Shingles in at least this share of documents are frequent: at most (shingles a document) / share of them.
-FREQUENT_SHARE = 1 / 1000
+# Slots of the table of frequencies, one byte each.
+FREQUENCY_SLOTS = 1 << 23
+# Shingles in fewer documents than this all count as rare.
+LEAST_FREQUENT = 4
+# Fronts are taken from this many times as many shingles as they need; only these are counted.
+FRONT_ROOM = 1.5
 MEMBERS_AT_ONCE = 500
 REMEMBERED_WORDS = 300_000
 # Counts of a set's shingles by hash, which bound how many two sets can share.
@@ -64,6 +71,18 @@ def count_by_hash(shingles: np.ndarray) -> bytes:
     return np.bincount((shingles >> np.uint64(40)) % np.uint64(COUNTERS), minlength=COUNTERS).astype("<u4").tobytes()
 
 
+def front_limit(percent: int) -> np.uint64:
+    """Shingles below this hash come first in the global order."""
+    return np.uint64(min(1.0, FRONT_ROOM * (100 - percent) / 100 + 0.01) * (2**64 - 2048))
+
+
+def global_order(shingles: np.ndarray, limit: np.uint64, frequency: np.ndarray) -> np.ndarray:
+    """The sorted ``shingles`` by frequency and then by hash; those from ``limit`` on stand last, by hash."""
+    low = shingles[: np.searchsorted(shingles, limit)]
+    order = np.argsort(frequency[low % np.uint64(FREQUENCY_SLOTS)], kind="stable")
+    return np.concatenate([low[order], shingles[len(low) :]])
+
+
 def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set must share with any set that it is linked to."""
     return -(-size * percent // 100)
@@ -79,78 +98,77 @@ def index_keys(front: np.ndarray, size: int, percent: int, boundary: int) -> np.
         some = front[: spare + 2]
         i, j = np.triu_indices(len(some), 1)
         keys.append((some[i] * np.uint64(0xD6E8FEB86659FD93)) ^ (some[j] + np.uint64(1)))
-    if size * 100 > boundary * percent:  # a larger set near it may be beyond the boundary
+    # A larger set near it may be beyond the boundary; one shared shingle may be all that a link needs.
+    if size * 100 > boundary * percent or least_overlap(size, percent) < 2:
         keys.append(front[: spare + 1])
     return np.concatenate(keys)
 
 
+def near_enough(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, one row per input row.
 
     Two documents are linked when ``100 * |intersection| >= percent * |union|``
     of their distinct shingles; a component is what links reach, named by its
     smallest ``doc_id``.  Texts without words link with nothing, and so do rows
-    without ``doc_id``.  Rows that repeat a ``doc_id`` are one document: a link of any
-    of its texts is a link of the document.
+    without ``doc_id``, whose component is null.  Rows that repeat a ``doc_id`` are one
+    document: a link of any of its texts is a link of the document.
     """
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "jaccard-join")
-    docs = docs.select("doc_id", "text")
+    docs, limit = docs.select("doc_id", "text"), front_limit(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             sets = [hashes.shingles(t.as_py(), shingle_words) for t in batch["text"]]
             found, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= max(4, FREQUENT_SHARE * len(sets))
+            low = found < limit
             rows = [
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array(map(count_by_hash, sets), pa.binary()),
                 # The first row of a batch carries what the batch says about shingles.
-                pa.array([found[often].view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
-                pa.array([n[often]] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
+                pa.array([found[low].view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
+                pa.array([n[low]] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
                 pa.array([len(found)] + [0] * (len(sets) - 1), pa.int64()),
             ]
-            yield pa.record_batch(rows, ["doc_id", "n_shingles", "digest", "counts", "often", "often_n", "distinct"])
+            yield pa.record_batch(rows, ["doc_id", "n_shingles", "digest", "counts", "low", "low_n", "distinct"])
 
     schema = (
         "doc_id long, n_shingles long, digest binary, counts binary, "
-        "often array<long>, often_n array<long>, distinct long"
+        "low array<long>, low_n array<long>, distinct long"
     )
     docs.mapInArrow(describe, schema).write.mode("overwrite").parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    rows, total, distinct = sets.agg(F.count("*"), F.sum("n_shingles"), F.sum("distinct")).first()
+    total, distinct = sets.agg(F.sum("n_shingles"), F.sum("distinct")).first()
+    # One row per slot at most; frequencies are rounded to half powers of two.
     frequent = (
-        sets.select(F.explode(F.arrays_zip("often", "often_n")).alias("s"))
-        .groupBy(F.col("s.often").alias("shingle"))
-        .agg(F.sum("s.often_n").alias("n"))
-        .where(F.col("n") >= FREQUENT_SHARE * rows)
-        .toPandas()
-        .sort_values(["n", "shingle"])
+        sets.select(F.inline(F.arrays_zip("low", "low_n")))
+        .groupBy("low")
+        .agg(F.sum("low_n").alias("n"))
+        .where(F.col("n") >= LEAST_FREQUENT)
+        .groupBy(F.col("low").bitwiseAND(F.lit(FREQUENCY_SLOTS - 1)).cast("int").alias("slot"))
+        .agg(F.max(F.round(2 * F.log2("n"))).cast("byte").alias("frequency"))
+        .toArrow()
     )
-    late = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(late)
-    late_sorted = late[by_hash]
+    frequency = np.zeros(FREQUENCY_SLOTS, np.uint8)
+    frequency[frequent["slot"].to_numpy()] = frequent["frequency"].to_numpy()
     # Pairs of a front cost (spare + 2) / 2 keys for each key of single shingles, whose lists are this long:
     list_length = (total or 0) / max(1, distinct or 0)
     boundary = int((2 * list_length + 1) * 100 / (100 - percent)) if percent < 100 else 0
 
-    def in_order(shingles: np.ndarray) -> np.ndarray:
-        """Shingles in the global order: by hash, then the frequent ones by frequency."""
-        if not len(late) or not len(shingles):
-            return shingles
-        at = np.minimum(np.searchsorted(late_sorted, shingles), len(late) - 1)
-        is_late = late_sorted[at] == shingles
-        return np.concatenate([shingles[~is_late], late[np.sort(by_hash[at[is_late]])]])
-
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
                 own = [hashes.shingles(t.as_py(), shingle_words) for t in some["text"]]
-                keys = [index_keys(in_order(s), len(s), percent, boundary).view(np.int64) for s in own]
+                keys = [index_keys(global_order(s, limit, frequency), len(s), percent, boundary).view(np.int64) for s in own]
                 digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in own], pa.binary())
                 yield pa.record_batch([digests, pa.array(keys, pa.list_(pa.int64()))], ["digest", "keys"])
 
@@ -164,9 +182,12 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     indexed = spark.read.parquet(f"{work}/index")
 
     counts = usable.select(F.col("doc_id").alias("id"), "digest", "counts").join(stands.select("id", "digest"), ["id", "digest"])
-    links = spark.createDataFrame([], "a long, b long")
-    tested = links
-    labels = spark.createDataFrame([], "id long, component long")
+    several = usable.groupBy("doc_id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
+    own_texts = usable.join(several, "doc_id").join(stands, "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    own_texts.distinct().write.mode("overwrite").parquet(f"{work}/own-texts")
+    links = spark.read.parquet(f"{work}/own-texts")
+    tested = spark.createDataFrame([], "a long, b long")
+    labels = components(links, f"{work}/components")
     near_size = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
     size_class = F.floor(F.log("size") / float(np.log(100 / min(percent, 99)))).alias("class")
     for step, bucket in enumerate((["key", "class"], ["key"], None)):
@@ -196,8 +217,9 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
         links = links.union(spark.read.parquet(f"{work}/links-{step}"))
         labels = components(links, f"{work}/components-{step}")
     named = stands.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
     return sets.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
@@ -244,17 +266,16 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent:
     placed = placed.sortWithinPartitions("hub", "part", F.col("id") != F.col("hub"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, np.empty(0, np.uint64)
+        hub, hub_sets = None, {}
         for batch in batches:
             found = []
-            for i, h, s in zip(batch["id"].to_pylist(), batch["hub"].to_pylist(), batch["shingles"], strict=True):
-                own = np.frombuffer(s.as_py(), np.uint64)
-                if i == h:
-                    hub, hub_set = h, own
-                elif hub == h:
-                    common = len(np.intersect1d(own, hub_set, assume_unique=True))
-                    if 100 * common >= percent * (len(own) + len(hub_set) - common):
-                        found.append((i, h))
+            for i, h, packed in zip(*(batch[c].to_pylist() for c in ("id", "hub", "shingles")), strict=True):
+                own = np.frombuffer(packed, np.uint64)
+                if i == h:  # a document with several texts has several sets
+                    hub_sets = hub_sets if hub == h else {}
+                    hub, hub_sets[packed] = h, own
+                elif hub == h and any(near_enough(own, other, percent) for other in hub_sets.values()):
+                    found.append((i, h))
             columns = zip(*found, strict=True) if found else ([], [])
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
