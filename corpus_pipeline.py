@@ -24,10 +24,15 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id; repeated rows once."""
-    groups = jaccard_join.link_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """One document of each group of near copies, repeated rows once.
+
+    Texts are told apart by a hash of id and text, so a text stays even if
+    another one with its id is a copy, and rows without id take part, too.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.link_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,10 +42,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as many times as the mix takes it, to the nearest whole number."""
+    """Each document as many times as the mix takes it, to the nearest whole number; rows without id count as one."""
     mixed = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).alias("times"))
     repeated = F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("time")
-    return docs.join(mixed.where("times > 0"), "doc_id").select(*docs.columns, repeated).drop("time")
+    taken = mixed.where("times > 0").withColumnRenamed("doc_id", "_id")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, repeated).drop("time")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
