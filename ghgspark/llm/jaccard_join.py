@@ -36,8 +36,10 @@ PERCENT = 80
 FREQUENCY_SLOTS = 1 << 23
 # Shingles in fewer documents than this all count as rare.
 LEAST_FREQUENT = 4
-# Fronts are taken from this many times as many shingles as they need; only these are counted.
+# The lowest hashes come first among rare shingles: this many times as many as fronts need are counted in full.
 FRONT_ROOM = 1.5
+# Of the others only those are counted that occur in so many texts of one batch.
+OFTEN_IN_BATCH = 3
 MEMBERS_AT_ONCE = 500
 REMEMBERED_WORDS = 300_000
 # Counts of a set's shingles by hash, which bound how many two sets can share.
@@ -72,15 +74,13 @@ def count_by_hash(shingles: np.ndarray) -> bytes:
 
 
 def front_limit(percent: int) -> np.uint64:
-    """Shingles below this hash come first in the global order."""
+    """All shingles below this hash are counted."""
     return np.uint64(min(1.0, FRONT_ROOM * (100 - percent) / 100 + 0.01) * (2**64 - 2048))
 
 
-def global_order(shingles: np.ndarray, limit: np.uint64, frequency: np.ndarray) -> np.ndarray:
-    """The sorted ``shingles`` by frequency and then by hash; those from ``limit`` on stand last, by hash."""
-    low = shingles[: np.searchsorted(shingles, limit)]
-    order = np.argsort(frequency[low % np.uint64(FREQUENCY_SLOTS)], kind="stable")
-    return np.concatenate([low[order], shingles[len(low) :]])
+def global_order(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """The sorted ``shingles`` by frequency and then by hash."""
+    return shingles[np.argsort(frequency[shingles % np.uint64(FREQUENCY_SLOTS)], kind="stable")]
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -126,33 +126,33 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
         for batch in batches:
             sets = [hashes.shingles(t.as_py(), shingle_words) for t in batch["text"]]
             found, n = np.unique(np.concatenate(sets), return_counts=True)
-            low = found < limit
+            counted = (found < limit) | (n >= OFTEN_IN_BATCH)
             rows = [
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array(map(count_by_hash, sets), pa.binary()),
                 # The first row of a batch carries what the batch says about shingles.
-                pa.array([found[low].view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
-                pa.array([n[low]] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
+                pa.array([found[counted].view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
+                pa.array([n[counted]] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
                 pa.array([len(found)] + [0] * (len(sets) - 1), pa.int64()),
             ]
-            yield pa.record_batch(rows, ["doc_id", "n_shingles", "digest", "counts", "low", "low_n", "distinct"])
+            yield pa.record_batch(rows, ["doc_id", "n_shingles", "digest", "counts", "often", "often_n", "distinct"])
 
     schema = (
         "doc_id long, n_shingles long, digest binary, counts binary, "
-        "low array<long>, low_n array<long>, distinct long"
+        "often array<long>, often_n array<long>, distinct long"
     )
     docs.mapInArrow(describe, schema).write.mode("overwrite").parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     total, distinct = sets.agg(F.sum("n_shingles"), F.sum("distinct")).first()
     # One row per slot at most; frequencies are rounded to half powers of two.
     frequent = (
-        sets.select(F.inline(F.arrays_zip("low", "low_n")))
-        .groupBy("low")
-        .agg(F.sum("low_n").alias("n"))
+        sets.select(F.inline(F.arrays_zip("often", "often_n")))
+        .groupBy("often")
+        .agg(F.sum("often_n").alias("n"))
         .where(F.col("n") >= LEAST_FREQUENT)
-        .groupBy(F.col("low").bitwiseAND(F.lit(FREQUENCY_SLOTS - 1)).cast("int").alias("slot"))
+        .groupBy(F.col("often").bitwiseAND(F.lit(FREQUENCY_SLOTS - 1)).cast("int").alias("slot"))
         .agg(F.max(F.round(2 * F.log2("n"))).cast("byte").alias("frequency"))
         .toArrow()
     )
@@ -168,7 +168,7 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
                 own = [hashes.shingles(t.as_py(), shingle_words) for t in some["text"]]
-                keys = [index_keys(global_order(s, limit, frequency), len(s), percent, boundary).view(np.int64) for s in own]
+                keys = [index_keys(global_order(s, frequency), len(s), percent, boundary).view(np.int64) for s in own]
                 digests = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in own], pa.binary())
                 yield pa.record_batch([digests, pa.array(keys, pa.list_(pa.int64()))], ["digest", "keys"])
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from ghgspark.llm import jaccard_join
 
@@ -57,13 +56,11 @@ def test_a_shared_passage_doesnt_bring_texts_together(spark, monkeypatch):
     assert sum(compared) < 20
 
 
-@pytest.mark.parametrize("percent", [50, 80, 90])
-def test_global_order_is_the_same_for_all_sets(percent):
+def test_global_order_is_the_same_for_all_sets():
     draw = np.random.default_rng(0)
     shingles = np.unique(draw.integers(0, 1 << 63, 500, dtype=np.uint64) * np.uint64(2))
     frequency = draw.integers(0, 9, jaccard_join.FREQUENCY_SLOTS).astype(np.uint8)
-    limit = jaccard_join.front_limit(percent)
-    whole = jaccard_join.global_order(shingles, limit, frequency)
+    whole = jaccard_join.global_order(shingles, frequency)
     place = {s: i for i, s in enumerate(whole.tolist())}
-    some = jaccard_join.global_order(shingles[::3], limit, frequency)
+    some = jaccard_join.global_order(shingles[::3], frequency)
     assert sorted(some.tolist(), key=place.__getitem__) == some.tolist()
