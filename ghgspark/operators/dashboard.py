@@ -37,15 +37,18 @@ def _v() -> Column:
     return F.col("emissions_quantity")
 
 
-def latest_release(table: DataFrame, gas: str = DEFAULT_GAS) -> DataFrame:
+def latest_release(table: DataFrame, gas: str = DEFAULT_GAS, as_published: bool = False) -> DataFrame:
     """Rows of ``gas`` in the newest release (greatest snapshot string) for that gas.
 
     The release is found by a scalar subquery, so the whole selection stays
     one lazy plan; on a table partitioned by gas and snapshot both filters
-    prune partitions.  NaN in numeric columns becomes null.
+    prune partitions.  NaN in numeric columns becomes null, unless the rows are
+    wanted ``as_published``.
     """
     newest = table.where(F.col("gas") == gas).select(F.max("snapshot")).scalar()
     rows = table.where((F.col("gas") == gas) & (F.col("snapshot") == newest))
+    if as_published:
+        return rows
     numeric = [c for c in SNAPSHOT_NUMERIC + ["emissions_quantity_diff"] if c in rows.columns]
     return rows.select(*[finite_nan(c) if c in numeric else F.col(c) for c in rows.columns])
 
@@ -91,10 +94,12 @@ def _members(df: DataFrame, level: str, parent: Column, value: str) -> DataFrame
 def dimension_members(df: DataFrame, city_keys: DataFrame) -> DataFrame:
     """Selectable members per hierarchy level, plus the default years.
 
-    Members are de-duplicated before they are collected, so each array holds
-    distinct names only.  Default years: earliest, second and third latest.
+    All levels come from one set of distinct dimension rows, a few thousand
+    however large the snapshot is.  Default years: earliest, second and third latest.
     """
     none = F.lit(None).cast("string")
+    # With a count Spark keeps the set; a plain distinct would be merged into each level's own.
+    df = df.groupBy("continent_ct", "country", "sector", "subsector", "year").agg(F.count("*").alias("n")).where("n > 0")
     years_desc = df.select(F.sort_array(F.collect_set("year"), asc=False).alias("ys"))
     defaults = years_desc.select(
         F.lit("default_years").alias("level"),

@@ -53,8 +53,8 @@ def city_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scope_job(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot selection without forestry and land use."""
-    return D.scope(snapshot_rows(spark, root), ex_forestry=True)
+    """The snapshot selection without forestry and land use, as published."""
+    return D.scope(D.latest_release(Tables(spark, root).sector_snapshot, GAS, as_published=True), ex_forestry=True)
 
 
 def dimension_members_job(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +327,7 @@ def _short_scale_sql(v: str) -> str:
     )
 
 
-SCOPE_SQL = f"WITH df AS ({SNAPSHOT_SQL}) SELECT * FROM df WHERE sector <> 'forestry-and-land-use'"
+SCOPE_SQL = f"WITH df AS ({_release_sql('sector_snapshot', [])}) SELECT * FROM df WHERE sector <> 'forestry-and-land-use'"
 
 DIMENSION_MEMBERS_SQL = f"""
 WITH df AS ({SNAPSHOT_SQL}), ys AS (SELECT list_sort(list(DISTINCT year), 'DESC') AS ys FROM df)

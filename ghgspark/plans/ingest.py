@@ -16,9 +16,9 @@ from ghgspark.sources import snapshot as snap
 from ghgspark.streaming import daily_totals, snapshot_latest
 from ghgspark.streaming.inventory_ingest import ingest_inventories, read_ingested, start_inventory_ingest
 
-# Each table is one file or a folder of part files.
-FACTS_TABLE = "inventory_facts*.parquet"
-SNAPSHOT_TABLE = "sector_snapshot*.parquet"
+# Each table is one file or a folder of part files; as patterns, which streams need to read a single file.
+FACTS_TABLE = "inventory_facts[.]parquet"
+SNAPSHOT_TABLE = "sector_snapshot[.]parquet"
 RELEASE_GAS = "co2e_100yr"
 
 

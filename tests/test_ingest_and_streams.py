@@ -81,6 +81,23 @@ def test_daily_totals_restart_and_late_rows(spark, tmp_path):
     assert (r[0].year, r[0].emissions_quantity, r[0].days_reported, r[0].last_day) == (2021, 7.0, 2, d(2021, 3, 1))
 
 
+def test_a_late_row_writes_only_its_own_year(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def files() -> set[str]:
+        return {os.path.join(folder, f) for folder, _, names in os.walk(out) for f in names if f.endswith(".parquet")}
+
+    days = [dt.datetime(year, 3, 1) for year in (2020, 2021)]
+    write_facts(spark, os.path.join(src, "p1"), [fact(e, value=1.0, day=day, gran="day") for e in ("m", "n") for day in days])
+    daily_totals.start_daily_totals(spark, src, out, ck).awaitTermination()
+    before = files()
+    write_facts(spark, os.path.join(src, "p2"), [fact("m", value=4.0, day=dt.datetime(2020, 1, 5), gran="day")])
+    daily_totals.start_daily_totals(spark, src, out, ck).awaitTermination()
+    assert before < files() and all("year=2020" in f for f in files() - before)
+    got = {(r.reporting_entity, r.year): r.emissions_quantity for r in daily_totals.read_daily_totals(spark, out).collect()}
+    assert got == {("m", 2020): 5.0, ("n", 2020): 1.0, ("m", 2021): 1.0, ("n", 2021): 1.0}
+
+
 def snapshot_rows(spark, release, gas, value):
     row = (release, gas, 2020, "C", "X", "x", "s", "ss", "assets", value, float("nan"), None, None, 1)
     return spark.createDataFrame([row], SECTOR_SNAPSHOT)
