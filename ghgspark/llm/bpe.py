@@ -66,6 +66,7 @@ class ByteBpe:
         self.pairs = pairs[self.pair_ranks]
         self.merged_ids = np.array([ids[a + b] for a, b in merges])
         self.words = dict(self.special)
+        self.older: dict[str, bytes] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of part ids; ``NO_MERGE`` where they don't merge (-1: no part)."""
@@ -152,7 +153,10 @@ class ByteBpe:
     def learn_words(self, words: set[str]) -> dict[str, bytes]:
         """Packed ids of words cut by ``CHUNK``."""
         spaces = [w for w in words if w.isspace()]
-        others = [w for w in words if not w.isspace()]
+        # ASCII letters after at most one space are a piece as they are; only other words need the tokenizer's rules.
+        space = byte_symbols()[32]
+        plain = {w: w.replace(" ", space) for w in words if w.isascii() and w.removeprefix(" ").isalpha()}
+        others = [w for w in words if w not in plain and not w.isspace()]
         pieces = [[p for p, _ in self.split_words(w)] for w in spaces]
         line_end = byte_symbols()[10]
         own: list[str] = []
@@ -162,16 +166,20 @@ class ByteBpe:
                 own = []
             else:
                 own.append(piece)
-        ids = self.encode_pieces([p for own in pieces for p in own])
-        return {w: b"".join(map(ids.__getitem__, own)) for w, own in zip(spaces + others, pieces, strict=True)}
+        ids = self.encode_pieces([*plain.values(), *(p for own in pieces for p in own)])
+        learned = {w: ids[p] for w, p in plain.items()}
+        return learned | {w: b"".join(map(ids.__getitem__, own)) for w, own in zip(spaces + others, pieces, strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
         cut = [self.special_pattern.split(t) if any(s in t for s in self.special) else [t] for t in texts]
         cut = [[w for p in parts for w in ([p] if p in self.special else CHUNK.findall(p))] for parts in cut]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = dict(self.special)
-        learned = self.learn_words(set().union(*cut).difference(self.words))
+        if len(self.words) > REMEMBERED_WORDS // 2:
+            self.older, self.words = self.words, dict(self.special)
+        new = set().union(*cut).difference(self.words)
+        again = {w: self.older[w] for w in new if w in self.older}  # words still in use outlast the others
+        self.words |= again
+        learned = self.learn_words(new.difference(again))
         long = {w: learned.pop(w) for w in [*learned] if len(w) > SHORT_WORD}
         self.words |= learned
         find = ChainMap(self.words, long).__getitem__ if long else self.words.__getitem__
