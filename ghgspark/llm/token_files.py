@@ -23,36 +23,52 @@ from ghgspark.session import new_work_dir
 
 END_ID = 1
 REMEMBERED_WORDS = 250_000
+TEXTS_AT_ONCE = 256
+# Punctuation that is a token of its own after a letter.
+MARKS = b".,;:!?%&#"
 # Value lengths (1 to 4 bytes) for every control byte.
 LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Packed ids by word; words that recur are encoded once per Python worker.
 
-    Holds for tokenizers that never join text across white space.
+    Holds for tokenizers that never join text across white space, or letters
+    with the ``MARKS`` after them.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.encoder = Tokenizer.from_str(spec)
         self.encoder.no_truncation()
         self.encoder.no_padding()
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def recall(self, words: set[bytes]) -> set[bytes]:
+        """Keep the remembered ones of ``words`` for longer; returns the others."""
+        missing = words.difference(self.words)
+        again = {w: self.older[w] for w in missing if w in self.older}
+        self.words |= again
+        return missing.difference(again)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
         words = [text.encode().split() for text in texts]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = list(set().union(*words).difference(self))
-        for word, found in zip(
-            new, self.encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True
-        ):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        if len(self.words) > REMEMBERED_WORDS // 2:
+            self.older, self.words = self.words, {}
+        marked = {}
+        for word in self.recall(set().union(*words)):
+            letters = word.rstrip(MARKS)
+            ends_in_letter = letters.decode().lower()[-1:].isalpha()  # lower case can end in a mark of its own
+            marked[word] = (letters, word[len(letters) :]) if ends_in_letter else (word, b"")
+        new = list(self.recall({part for parts in marked.values() for part in parts}))
+        found = self.encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.words |= {w: np.array(f.ids, "<u4").tobytes() for w, f in zip(new, found, strict=True)}
+        self.words |= {w: self.words[a] + self.words[b] for w, (a, b) in marked.items() if b}
+        return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -93,13 +109,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(spec)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
                 ids = [i + end for i in encoder.encode([t.as_py() or "" for t in some["text"]])]
                 small = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids] if two_bytes else ids
                 yield pa.record_batch([some["doc_id"], pa.array(small, pa.binary())], ["doc_id", "ids"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load_encoder.cache_clear()  # the worker may have encoded before; from here on it needs the memory
         total = np.zeros(vocabulary, int)
         for batch in batches:
             ids = np.frombuffer(b"".join(i.as_py() for i in batch["ids"]), width)
@@ -108,6 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load_encoder.cache_clear()
         start = 0
         for batch in batches:
             rows = []
