@@ -1,10 +1,13 @@
 """Approximate nearest neighbours by inner product.
 
-A hierarchical k-means tree, fitted on a bounded sample, sorts all vectors
-into leaves.  A query takes the leaves best bin first from a priority queue.
-How many it visits is calibrated: the true neighbours of some sample queries,
-found by scanning all vectors, tell how wide the search must be for the
-wanted recall.  Queries and vectors then meet per leaf, in bounded blocks.
+A hierarchical k-means tree sorts all vectors.  Its upper part, fitted on a
+bounded sample, ends in regions.  Each region is split again from its own
+vectors, in the task that holds them, so leaves stay small however large the
+table is.  A query takes regions, and the leaves in them, best bin first from
+a priority queue.  How many it visits is calibrated: the true neighbours of
+some sample queries, found by scanning all vectors, tell how wide the search
+must be for the wanted recall.  A query travels once to each block of a
+region's vectors, not once per leaf.
 """
 
 from __future__ import annotations
@@ -22,10 +25,12 @@ from pyspark.sql import functions as F
 NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 200
-RECALL = 0.97
+RECALL = 0.94
 BRANCHES = 12
-LEAF_ROWS = 150  # of the sample
-BLOCK_ROWS = 1_000
+LEAF_ROWS = 150
+BLOCK_ROWS = 2_000  # a region's wanted size; larger ones are searched in several blocks
+LEAST_SAMPLED = 20  # sample rows that make a region
+QUERIES_AT_ONCE = 100
 
 
 @dataclass
@@ -57,30 +62,34 @@ class MeansTree:
                     todo += self.children[parent]
         return node
 
-    def visits(self, query: np.ndarray) -> Iterator[int]:
-        """Leaves in the order of the largest inner product that they promise."""
-        length = float(np.sqrt(query @ query))
+    def visits(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
+        """For each query, the leaves in the order of the largest inner product that they promise."""
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        promised = queries @ np.array(self.centres).T + lengths[:, None] * np.array(self.spread)
+        return map(self.best_first, promised.tolist())
+
+    def best_first(self, promised: list[float]) -> Iterator[int]:
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 yield node
             for child in self.children[node]:
-                heapq.heappush(queue, (-float(query @ self.centres[child]) - length * self.spread[child], child))
+                heapq.heappush(queue, (-promised[child], child))
 
 
 def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
 
 
-def fit_tree(sample: np.ndarray) -> MeansTree:
-    """Split the sample by k-means, and each part again, down to ``LEAF_ROWS`` rows or equal ones."""
+def fit_tree(sample: np.ndarray, leaf_rows: int) -> MeansTree:
+    """Split the sample by k-means, and each part again, down to ``leaf_rows`` rows or equal ones."""
     tree, random = MeansTree(), np.random.default_rng(0)
     todo = [(tree.add(sample), sample)]
     while todo:
         node, rows = todo.pop()
         distinct = np.unique(rows, axis=0)
-        if len(rows) <= LEAF_ROWS or len(distinct) == 1:
+        if len(rows) <= leaf_rows or len(distinct) == 1:
             continue
         centres = random.permutation(distinct)[:BRANCHES]
         for _ in range(10):
@@ -95,20 +104,49 @@ def fit_tree(sample: np.ndarray) -> MeansTree:
     return tree
 
 
-def best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` rows with the largest inner product for each query, ties to the smaller id, itself left out."""
-    q, v = np.stack(queries["vector"]).astype(float), np.stack(rows["vector"]).astype(float)
-    ids, own = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    scores = q @ v.T
-    scores[own[:, None] == ids] = -np.inf
+def best(own: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, seen: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` rows with the largest inner product for each query, ties to the smaller id, itself left out.
+
+    ``seen`` tells which rows (columns) each query looks at.
+    """
+    scores = np.where(seen & (own[:, None] != ids), q @ v.T, -np.inf)
     # Equal vectors can differ by rounding here: all near the k-th are scored again, one by one.
     limit = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
     slack = 1e-12 * np.sqrt((q**2).sum(axis=1) * (v**2).sum(axis=1).max())
     i, j = np.nonzero((scores >= (limit - slack)[:, None]) & (scores > -np.inf))
-    found = pd.DataFrame({"query_id": own[i], "vec_id": ids[j], "score": (q[i] * v[j]).sum(axis=1)})
-    for name in rows.columns.difference(["vec_id", "vector"]):
-        found[name] = rows[name].to_numpy()[j]
-    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    score = (q[i] * v[j]).sum(axis=1)
+    order = np.lexsort((ids[j], -score, i))
+    i, j, score = i[order], j[order], score[order]
+    kept = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return pd.DataFrame({"query_id": own[i], "vec_id": ids[j], "score": score, "row": j})[kept]
+
+
+class Block:
+    """Some vectors of a region, split into leaves."""
+
+    def __init__(self, rows: pd.DataFrame):
+        rows = rows.sort_values("vec_id", kind="stable")
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"]).astype(float)
+        self.tree = fit_tree(self.vectors, LEAF_ROWS)
+        self.leaf = self.tree.leaf_of(self.vectors)
+        self.size = np.bincount(self.leaf, minlength=len(self.tree.centres)).tolist()
+
+    def search(self, own: np.ndarray, queries: np.ndarray, width: int, k: int) -> Iterator[pd.DataFrame]:
+        """The ``k`` best rows of the ``width`` best leaves, or of more if these hold too few; ``step`` counts leaves."""
+        for at in range(0, len(own), QUERIES_AT_ONCE):
+            some = slice(at, at + QUERIES_AT_ONCE)
+            steps = np.full((len(own[some]), len(self.size)), len(self.size))
+            for row, leaves in zip(steps, self.tree.visits(queries[some]), strict=True):
+                held = 0
+                for step, leaf in enumerate(leaves):
+                    if step >= width and held > k:
+                        break
+                    row[leaf], held = step, held + self.size[leaf]
+            seen = steps[:, self.leaf] < len(self.size)
+            found = best(own[some], queries[some], self.ids, self.vectors, seen, k)
+            position = {q: i for i, q in enumerate(own[some].tolist())}
+            of_query = found["query_id"].map(position).to_numpy(int)
+            yield found.assign(step=steps[of_query, self.leaf[found.pop("row").to_numpy(int)]])
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -127,21 +165,30 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (common.size if common else 0))
 
 
-def calibrate(rows: DataFrame, queries: pd.DataFrame, tree: MeansTree, k: int, recall: float) -> int:
-    """Leaves to visit so that sample queries find the share ``recall`` of their true neighbours."""
+def calibrate(stored: DataFrame, trial: pd.DataFrame, tree: MeansTree, k: int, recall: float) -> tuple[int, int]:
+    """Regions to visit, and leaves in each block, so that ``trial`` finds the share ``recall`` of its true neighbours."""
+    own, queries = trial["vec_id"].to_numpy(), np.stack(trial["vector"]).astype(float)
 
-    def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield best(queries, batch, k)
+    def scan(rows: pd.DataFrame) -> pd.DataFrame:
+        block = Block(rows)
+        found = pd.concat(block.search(own, queries, len(block.size), k))
+        return found.assign(region=rows["region"].iloc[0])
 
-    found = rows.mapInPandas(scan, "query_id long, vec_id long, score double, leaf long")
+    found = stored.groupBy("region", "row_block").applyInPandas(
+        scan, "query_id long, vec_id long, score double, step long, region long"
+    )
     true = nearest_first(found, k).toPandas()
+    if true.empty:
+        return 1, 1
     order = {
-        q: {leaf: i for i, leaf in enumerate(tree.visits(np.asarray(v, float)))}
-        for q, v in zip(queries["query_id"], queries["vector"], strict=True)
+        q: {region: i for i, region in enumerate(regions)}
+        for q, regions in zip(own.tolist(), tree.visits(queries), strict=True)
     }
-    needed = np.sort([order[q][leaf] + 1 for q, leaf in zip(true["query_id"], true["leaf"], strict=True)])
-    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
+    regions = np.array([order[q][region] for q, region in zip(true["query_id"], true["region"], strict=True)])
+    each = recall**0.5
+    widest = int(np.quantile(regions, each, method="higher"))
+    leaves = true["step"].to_numpy()[regions <= widest]
+    return widest + 1, int(np.quantile(leaves, each, method="higher")) + 1
 
 
 def nearest_first(found: DataFrame, k: int) -> DataFrame:
@@ -155,52 +202,64 @@ def nearest_neighbours(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest vectors found.
 
     ``is_query`` is an SQL condition on ``vec_id``.  Equal ids are one vector's.
+    A query finds ``k`` vectors wherever there are as many others.
     """
     rows = usable_vectors(embeddings)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
     if sample.empty:
         return rows.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)
-    tree = fit_tree(np.stack(sample["vector"]))
+    sampled = len(sample) / rows.count()
+    tree = fit_tree(np.stack(sample["vector"]), max(LEAST_SAMPLED, int(BLOCK_ROWS * sampled)))
 
     def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(leaf=tree.leaf_of(np.stack(batch["vector"])))
+            yield batch.assign(region=tree.leaf_of(np.stack(batch["vector"])))
 
-    placed = rows.mapInPandas(place, "vec_id long, vector array<double>, leaf long")
-    trial = sample.head(CALIBRATION_QUERIES).rename(columns={"vec_id": "query_id"})
-    width = calibrate(placed, trial, tree, k, recall)
+    placed = rows.mapInPandas(place, "vec_id long, vector array<double>, region long")
+    # One row per region; the sample bounds their number.
+    sizes = {r.region: r["count"] for r in placed.groupBy("region").count().collect()}
+    blocks = rows.sparkSession.createDataFrame(
+        [(region, -(-n // BLOCK_ROWS)) for region, n in sizes.items()], "region long, row_blocks long"
+    )
+    stored = placed.join(F.broadcast(blocks), "region").select(
+        "vec_id", "vector", "region", F.pmod(F.xxhash64("vec_id"), "row_blocks").alias("row_block")
+    )
+    wide, deep = calibrate(stored, sample.head(CALIBRATION_QUERIES).drop_duplicates("vec_id"), tree, k, recall)
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                some = batch.slice(at, 100)
-                leaves = [
-                    [leaf for leaf, _ in zip(tree.visits(np.array(v.as_py())), range(width), strict=False)]
-                    for v in some["vector"]
-                ]
-                yield some.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+            chosen = []
+            for regions in tree.visits(np.array(batch["vector"].to_pylist(), float)) if batch.num_rows else ():
+                chosen.append([])
+                held = 0
+                for step, region in enumerate(regions):
+                    if step >= wide and held > k:
+                        break
+                    chosen[-1].append(region)
+                    held += sizes.get(region, 0)
+            yield batch.append_column("regions", pa.array(chosen, pa.list_(pa.int64())))
 
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
-    queries = queries.mapInArrow(visit, "query_id long, vector array<double>, leaves array<long>")
-    queries = queries.select("query_id", "vector", F.explode("leaves").alias("leaf"))
-    # Blocks of a leaf's vectors and of its queries; each pair of blocks is one group.
-    row_blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
-    query_blocks = queries.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks"))
-    blocks = row_blocks.join(query_blocks, "leaf")
+    queries = queries.mapInArrow(visit, "query_id long, vector array<double>, regions array<long>")
+    queries = queries.select("query_id", "vector", F.explode("regions").alias("region"))
+    # Blocks of a region's vectors and of its queries; each pair of blocks is one group.
+    query_blocks = queries.groupBy("region").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks"))
+    blocks = blocks.join(query_blocks, "region")
     each_query_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("query_blocks") - 1))
     each_row_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_blocks") - 1))
-    left = queries.join(blocks, "leaf").select(
-        "query_id", "vector", "leaf", F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_block"), each_row_block.alias("row_block")
+    left = queries.join(blocks, "region").select(
+        "query_id", "vector", "region", F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_block"), each_row_block.alias("row_block")
     )
-    right = placed.join(blocks, "leaf").select(
-        "vec_id", "vector", "leaf", each_query_block.alias("query_block"), F.pmod(F.xxhash64("vec_id"), "row_blocks").alias("row_block")
+    right = stored.join(query_blocks, "region").select(
+        "vec_id", "vector", "region", each_query_block.alias("query_block"), "row_block"
     )
 
-    def search(some: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if some.empty or block.empty:
+    def search(some: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best(some[["query_id", "vector"]], block[["vec_id", "vector"]], k)
+        found = Block(rows).search(some["query_id"].to_numpy(), np.stack(some["vector"]).astype(float), deep, k)
+        return pd.concat(found)[["query_id", "vec_id", "score"]]
 
-    keys = ["leaf", "query_block", "row_block"]
+    keys = ["region", "query_block", "row_block"]
     found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     return nearest_first(found, k).select("query_id", "rank", "vec_id", "score")
