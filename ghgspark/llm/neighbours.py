@@ -28,7 +28,7 @@ CALIBRATION_QUERIES = 200
 RECALL = 0.94
 BRANCHES = 12
 LEAF_ROWS = 150
-BLOCK_ROWS = 2_000  # a region's wanted size; larger ones are searched in several blocks
+BLOCK_ROWS = 10_000  # a region's wanted size; larger ones are searched in several blocks
 LEAST_SAMPLED = 20  # sample rows that make a region
 QUERIES_AT_ONCE = 100
 
