@@ -96,7 +96,8 @@ def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token files, read them back and list where each document lies, with a checksum."""
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), path)
-    return token_files.checksum_ids(token_files.read_token_files(spark, path))
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ and read; a small ``ranks`` table beside them restores the ids.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -179,15 +178,3 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("doc_id", "start", "n_tokens", "control", "data").mapInArrow(
         read, "doc_id long, start long, n_tokens long, token_ids binary"
     )
-
-
-def checksum_ids(tokens: DataFrame) -> DataFrame:
-    """The rows of :func:`read_token_files` with the unsigned CRC-32 of the packed ids in their place."""
-
-    def checksum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(ids.as_py()) for ids in batch["token_ids"]], pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["start"], batch["n_tokens"], sums], names)
-
-    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
-    return tokens.mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
