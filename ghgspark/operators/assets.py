@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from ghgspark.functions import finite_or_zero, truncate_long
 
 ASSET_KEY = ["iso3_country", "sector", "subsector", "asset_type", "asset_name", "asset_id"]
+# Asset rows that one task groups or sorts; what it holds in memory follows from them.
+ROWS_PER_TASK = 250_000
+
+
+def enough_partitions(rows: DataFrame) -> list[int]:
+    """What ``repartition`` takes before the columns, so that no task gets many more than ``ROWS_PER_TASK`` rows.
+
+    That is a number that grows with ``rows``, or nothing where the session's
+    number of shuffle partitions is enough; adaptive execution may then merge small ones.
+    """
+    needed = -(-rows.count() // ROWS_PER_TASK)
+    return [needed] if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
 
 
 def _yearly(rows: DataFrame, measure: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghgspark.functions import finite_or_null, finite_or_zero
+from ghgspark.operators.assets import enough_partitions
 
 REPORTED_VALUE = [
     "reporting_entity",
@@ -67,12 +68,15 @@ def asset_coverage(snapshot: DataFrame, assets: DataFrame, gas: str) -> DataFram
 def release_revisions(assets: DataFrame, gas: str) -> DataFrame:
     """Why totals differ between the two newest releases: assets added, removed or revised."""
     assets = assets.where(F.col("gas") == gas)
-    releases = [r.snapshot for r in assets.select("snapshot").distinct().orderBy(F.desc("snapshot")).limit(2).collect()]
-    new, old = (*releases, None, None)[:2]
+    # One row per release, with its years.
+    releases = assets.groupBy("snapshot").agg(F.collect_set("year").alias("years")).orderBy(F.desc("snapshot")).limit(2).collect()
+    new, old = (*(r.snapshot for r in releases), None, None)[:2]
+    years = set.intersection(*(set(r.years) for r in releases)) if old is not None else set()
     is_new = F.col("snapshot") == F.lit(new)
-    rows = assets.where(is_new | (F.col("snapshot") == F.lit(old)))
-    years = rows.groupBy("year").agg(F.countDistinct("snapshot").alias("n")).where("n = 2").select("year")
-    once = rows.join(years, "year", "left_semi").dropDuplicates(["asset_id", "snapshot", "year"])
+    rows = assets.where((is_new | (F.col("snapshot") == F.lit(old))) & F.col("year").isin(years))
+    # All rows of an asset and year meet in one task, for both steps that follow.
+    together = rows.repartition(*enough_partitions(rows), "asset_id", "year")
+    once = together.dropDuplicates(["asset_id", "snapshot", "year"])
     quantity = finite_or_zero("emissions_quantity")
     each = once.groupBy(*PLACE, "asset_id").agg(F.sum(F.when(is_new, quantity)).alias("new"), F.sum(F.when(~is_new, quantity)).alias("old"))
     added, removed, revised = F.col("old").isNull(), F.col("new").isNull(), F.col("new") - F.col("old")

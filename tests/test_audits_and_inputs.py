@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from tests.conftest import data_dir
 
+from ghgspark.operators import assets as asset_tables
 from ghgspark.operators import audits, crosswalk, dashboard
 from ghgspark.operators.reconcile import HORIZON_FACTORS
 from ghgspark.plans import ingest, reconciliation
@@ -45,6 +47,16 @@ def test_release_revisions_explain_the_difference(spark):
     assert audits.release_revisions(assets.where("snapshot = '1'"), "g").count() == 0
 
 
+def test_release_revisions_use_more_tasks_for_more_assets(spark, monkeypatch):
+    monkeypatch.setattr(asset_tables, "ROWS_PER_TASK", 10)
+    rows = [(*PLACE, "g", release, asset, 1.0) for release in "12" for asset in range(100)]
+    assets = spark.createDataFrame(rows, f"{PLACE_SCHEMA}, asset_id long, emissions_quantity double")
+    found = audits.release_revisions(assets, "g")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(asset_id#\d+L, year#\d+, 20\)", plan)
+    assert [tuple(r)[4:] for r in found.collect()] == [(100.0, 100.0, 0.0, 0.0, 0.0, 0, 0, 0)]
+
+
 def test_asset_coverage_uses_the_newest_common_release(spark):
     published = [("1", "assets", 8.0), ("1", "assets", 8.0), ("1", "non-assets", 2.0), ("2", "assets", 50.0)]
     published = spark.createDataFrame(
