@@ -28,7 +28,7 @@ def enough_partitions(rows: DataFrame) -> list[int]:
     return [needed] if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
 
 
-def _yearly(rows: DataFrame, measure: str) -> DataFrame:
+def _yearly(rows: DataFrame, measure: str, partitions: list[int]) -> DataFrame:
     """Sum per asset and year of the measure, each row first cleaned (non-finite to 0) and truncated.
 
     Rows are hash-partitioned by ``asset_id`` once; the yearly sums and every
@@ -37,7 +37,7 @@ def _yearly(rows: DataFrame, measure: str) -> DataFrame:
     map-side partial sum to pay for a second shuffle).
     """
     return (
-        rows.repartition("asset_id")
+        rows.repartition(*partitions, "asset_id")
         .groupBy(*ASSET_KEY, "year")
         .agg(F.sum(truncate_long(finite_or_zero(measure))).alias("value"))
     )
@@ -58,9 +58,12 @@ def asset_history(
     if country is not None:
         rows = rows.where(F.col("iso3_country") == country)
     shown = F.least(F.lit(year), rows.select(F.max("year")).scalar())
-    per = _yearly(rows, measure)
+    partitions = enough_partitions(rows)
+    per = _yearly(rows, measure, partitions)
     sort_value = F.max(F.when(F.col("year") == shown, F.col("value"))).over(Window.partitionBy(*ASSET_KEY))
-    return per.withColumn("sort_value", sort_value).orderBy(F.desc_nulls_last("sort_value"), *ASSET_KEY, "year")
+    order = [F.desc_nulls_last("sort_value"), *ASSET_KEY, "year"]
+    table = per.withColumn("sort_value", sort_value)
+    return table.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
 
 
 def top_assets(assets: DataFrame, year: int, rank_year: int, k: int = 500) -> DataFrame:
@@ -74,7 +77,7 @@ def top_assets(assets: DataFrame, year: int, rank_year: int, k: int = 500) -> Da
     """
     if rank_year > year:
         raise ValueError("the ranking year must not be after the history year")
-    per_asset = _yearly(assets, "emissions_quantity").groupBy(*ASSET_KEY).agg(
+    per_asset = _yearly(assets, "emissions_quantity", enough_partitions(assets)).groupBy(*ASSET_KEY).agg(
         F.coalesce(F.sum(F.when(F.col("year") == rank_year, F.col("value"))), F.lit(0)).alias("rank_value"),
         F.collect_list(F.struct("year", "value")).alias("history"),
     )

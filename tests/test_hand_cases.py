@@ -6,6 +6,7 @@ All rows are small and made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -358,6 +359,16 @@ def test_asset_values_are_cleaned_and_truncated_before_summing(spark):
     assert sorted((r.rank, r.asset_id, r.value) for r in top) == [(1, 2, 5), (2, 1, 2)]
 
 
+@pytest.mark.parametrize("measure", ["emissions_quantity"])
+def test_asset_history_uses_more_tasks_for_more_assets_and_stays_sorted(spark, monkeypatch, measure):
+    monkeypatch.setattr(assets, "ROWS_PER_TASK", 10)
+    values = [(i, "n", "X", "x", "s", "ss", "assets", "1", "co2e_100yr", 2020, float(i * 7 % 200), float(i * 7 % 200)) for i in range(200)]
+    table = assets.asset_history(spark.createDataFrame(values, ASSETS), 2020, measure)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(asset_id#\d+L, 20\)", plan) and re.search(r"rangepartitioning\(.*, 20\)", plan)
+    assert [r.sort_value for r in table.collect()] == list(range(199, -1, -1))
+
+
 def test_locate_parses_points_and_keeps_bad_geometry(spark):
     bins = spark.createDataFrame(
         [("A", 1.0, 0, True, None), ("B", 2.0, 1, True, 9), ("C", 3.0, 1, True, 9)],
