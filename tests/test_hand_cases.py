@@ -359,7 +359,7 @@ def test_asset_values_are_cleaned_and_truncated_before_summing(spark):
     assert sorted((r.rank, r.asset_id, r.value) for r in top) == [(1, 2, 5), (2, 1, 2)]
 
 
-@pytest.mark.parametrize("measure", ["emissions_quantity"])
+@pytest.mark.parametrize("measure", ["emissions_quantity", "emissions_quantity_diff"])
 def test_asset_history_uses_more_tasks_for_more_assets_and_stays_sorted(spark, monkeypatch, measure):
     monkeypatch.setattr(assets, "ROWS_PER_TASK", 10)
     values = [(i, "n", "X", "x", "s", "ss", "assets", "1", "co2e_100yr", 2020, float(i * 7 % 200), float(i * 7 % 200)) for i in range(200)]
