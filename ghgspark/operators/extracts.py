@@ -23,6 +23,9 @@ from ghgspark.sources.schemas import SNAPSHOT_NUMERIC
 PLACE_LEVELS = {"world": [], "continent": ["continent_ct"], "country": ["continent_ct", "iso3_country", "country"]}
 SECTOR_LEVELS = {"all": [], "sector": ["sector"], "subsector": ["sector", "subsector"]}
 SPLITS = {False: [], True: ["asset_type"]}
+ASSET_MEASURES = ["emissions_quantity", "emissions_quantity_diff"]
+# Rows of the asset extract that one task sorts and writes.
+ROWS_PER_FILE = 1_000_000
 
 CUBE_COLUMNS = [
     "gas",
@@ -129,11 +132,25 @@ def hotspots_from_extract(countries: DataFrame, gas: str, snapshot: str, year: i
 
 
 def asset_extract(assets: DataFrame) -> DataFrame:
-    """Per gas, release, asset and year: the cleaned, truncated emissions and difference sums."""
-    return assets.groupBy("gas", "snapshot", *ASSET_KEY, "year").agg(
-        F.sum(truncate_long(finite_or_zero("emissions_quantity"))).alias("emissions_quantity"),
-        F.sum(truncate_long(finite_or_zero("emissions_quantity_diff"))).alias("emissions_quantity_diff"),
-    )
+    """Per gas, release, asset and year: the cleaned, truncated emissions and difference sums.
+
+    The years of an asset are summed side by side, so both shuffles carry one
+    row per asset with its names once.  Years are unfolded after the second,
+    which puts each gas and release into as few tasks as its rows need: the
+    table is ready to be written by gas and release.
+    """
+    key = ["gas", "snapshot", *ASSET_KEY]
+    counts = assets.groupBy("year").count().collect()  # one row per year
+    years = [F.lit(r.year).cast("int") for r in counts] or [F.lit(None).cast("int")]
+    cleaned = assets.select(*key, "year", *[truncate_long(finite_or_zero(m)).alias(m) for m in ASSET_MEASURES])
+    sums = [
+        F.sum(F.when(F.col("year").eqNullSafe(year), F.col(m))).alias(f"{m}_{i}") for i, year in enumerate(years) for m in ASSET_MEASURES
+    ]
+    tasks = max(1, -(-sum(r["count"] for r in counts) // ROWS_PER_FILE))
+    folded = cleaned.groupBy(*key).agg(*sums).repartitionByRange(tasks, "gas", "snapshot", "asset_id")
+    by_year = [F.struct(year.alias("year"), *[F.col(f"{m}_{i}").alias(m) for m in ASSET_MEASURES]) for i, year in enumerate(years)]
+    # A sum is null only where the asset has no row in that year.
+    return folded.select(*key, F.inline(F.array(*by_year))).where(F.col("emissions_quantity").isNotNull())
 
 
 def city_extract(city_facts: DataFrame) -> DataFrame:

@@ -287,7 +287,8 @@ def dashboard_extracts_job(spark: SparkSession, root: str, out: str | None = Non
     """
     path = out or new_work_dir(spark, "dashboard_extracts")
     t = Tables(spark, root)
-    write_partitioned(spark, X.asset_extract(t.asset_emissions), "assets", ["gas", "snapshot"], os.path.join(path, "assets"))
+    assets = X.asset_extract(t.asset_emissions)
+    write_partitioned(spark, assets, "assets", ["gas", "snapshot"], os.path.join(path, "assets"), rebalance=False)
     write_partitioned(spark, X.city_extract(city_facts(spark, root)), "cities", ["gas"], os.path.join(path, "cities"))
     cube = write_partitioned(spark, X.panel_cube(t.sector_snapshot), "panels", ["gas", "snapshot"], os.path.join(path, "panels"))
     countries = X.country_extract(cube, t.country_points)

@@ -21,15 +21,17 @@ def write_partitioned(
     name: str,
     partition_by: Sequence[str] = (),
     out: str | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``partition_by``; return it read back.
 
     Rows are rebalanced by the partition columns before the write: each task
     writes few files per partition value, and AQE splits a partition value
-    that holds too many rows over several tasks instead of one.
+    that holds too many rows over several tasks instead of one.  Rows that are
+    dealt out that way already need no further shuffle (``rebalance=False``).
     """
     path = out or new_work_dir(spark, name)
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

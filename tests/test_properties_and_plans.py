@@ -180,6 +180,26 @@ def test_leaders_and_map_read_from_the_extract_equal_the_direct_panels(spark, tm
     assert points.join(chosen.where("sector_level = 'all'"), ["iso3_country", "lon", "lat"], "left_anti").where("lon IS NOT NULL").isEmpty()
 
 
+def test_asset_extract_shuffles_one_row_per_asset_and_keeps_every_year(spark, monkeypatch):
+    from ghgspark.operators import extracts
+
+    monkeypatch.setattr(extracts, "ROWS_PER_FILE", 2)
+    values = [
+        (1, 2020, 1.9, None), (1, 2020, 1.9, -2.5), (1, 2021, float("nan"), 3.0), (1, None, 4.0, 5.0), (2, 2021, 7.0, float("inf")),
+    ]
+    table = spark.createDataFrame(values, "asset_id long, year int, emissions_quantity double, emissions_quantity_diff double")
+    names = ["iso3_country", "sector", "subsector", "asset_type", "asset_name"]
+    table = table.selectExpr("'co2' gas", "'20240101' snapshot", *[f"if(asset_id = 1, 'x', null) {c}" for c in names], "*")
+    extract = extracts.asset_extract(table)
+    plan = extract._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 2 and not any("year#" in line for line in exchanges)
+    assert "rangepartitioning" in exchanges[0] and ", 3)" in exchanges[0]
+    got = extract.select("asset_id", "year", "emissions_quantity", "emissions_quantity_diff").collect()
+    assert rows(got) == rows([(1, 2020, 2, -2), (1, 2021, 0, 3), (1, None, 4, 5), (2, 2021, 7, 0)])
+    assert extracts.asset_extract(table.limit(0)).count() == 0
+
+
 def test_country_extract_ranks_ties_and_leaves_gaps_empty(spark):
     from ghgspark.operators import extracts
 
