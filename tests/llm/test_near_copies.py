@@ -56,6 +56,28 @@ def test_a_shared_passage_doesnt_bring_texts_together(spark, monkeypatch):
     assert sum(compared) < 20
 
 
+def test_similar_texts_below_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """60 texts that share most of their words, but never enough for a link; two of them have a near copy."""
+    compared = []
+    linked = jaccard_join.linked_pairs
+    monkeypatch.setattr(jaccard_join, "linked_pairs", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    monkeypatch.setattr(jaccard_join, "possible_pairs", lambda pairs, *_: pairs)
+    texts = {i: [f"own{i}x{j}" if j % 7 == i % 7 else f"w{j}" for j in range(140)] for i in range(1, 61)}
+    texts |= {100 + i: [*texts[i][:-1], "x"] for i in (3, 4)}
+    found = groups(spark, [(i, " ".join(t)) for i, t in texts.items()], 1, 90)
+    assert found == {(i, i - 100 if i > 100 else i) for i in texts}
+    assert sum(compared) < 400, compared
+
+
+def test_signatures_never_differ_in_more_bits_than_sets_in_shingles():
+    draw = np.random.default_rng(1)
+    for n in (0, 1, 5, 300, 3000):
+        one, other = (np.unique(draw.integers(0, 2**63, 3000 + n).astype(np.uint64)) for _ in range(2))
+        other = np.unique(np.concatenate([one[n:], other[: n // 2]]))
+        bits = sum(int(x).bit_count() for x in (jaccard_join.signature(one) ^ jaccard_join.signature(other)).view(np.uint64))
+        assert bits <= len(np.setxor1d(one, other)) and (bits > 0) == (n > 0)
+
+
 def test_global_order_is_the_same_for_all_sets():
     draw = np.random.default_rng(0)
     shingles = np.unique(draw.integers(0, 1 << 63, 500, dtype=np.uint64) * np.uint64(2))
