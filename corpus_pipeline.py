@@ -31,8 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = jaccard_join.link_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(docs.columns)
+    rows = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.max(F.expr("doc_id <> component_id")).alias("copy"), F.count("*").alias("n"))
+    path = new_work_dir(spark, "near-copies")
+    rows.where("copy OR n > 1").write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)  # its size is known, so that few keys are broadcast and texts stay where they are
+    single = keyed.join(rows.select("_key"), "_key", "left_anti")
+    repeated = keyed.join(rows.where("NOT copy").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.union(repeated).select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -86,3 +86,10 @@ def test_global_order_is_the_same_for_all_sets():
     place = {s: i for i, s in enumerate(whole.tolist())}
     some = jaccard_join.global_order(shingles[::3], frequency)
     assert sorted(some.tolist(), key=place.__getitem__) == some.tolist()
+
+
+def test_keys_that_the_same_documents_share_are_kept_once(spark, tmp_path):
+    lists = {1: [10, 20], 2: [10, 20], 3: [10, 20, 30], 4: [10, 30], 5: [10, 15, 30], 6: [10, 20, 30], 7: [30]}
+    indexed = spark.createDataFrame([(i, 5, key) for key, ids in lists.items() for i in ids], "id long, size long, key long")
+    kept = jaccard_join.distinct_keys(indexed, str(tmp_path)).collect()
+    assert sorted((r.key, r.id) for r in kept) == [(key, i) for key in (1, 3, 4, 5) for i in lists[key]]
