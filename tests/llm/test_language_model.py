@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ghgspark.llm import suffix_lm
 
@@ -59,3 +60,12 @@ def test_wording_that_is_rare_in_a_large_corpus_is_learned(spark):
     training = texts(spark, [common] * 20 + ["wxyz"] * 10)
     known, turned = suffix_lm.score_texts(texts(spark, ["wxyz", "zyxw"]), training).orderBy("doc_id").collect()
     assert known.score > turned.score + 5
+
+
+@pytest.mark.parametrize("at_most", [suffix_lm.GRAMS_IN_MEMORY, 20])
+def test_training_texts_can_be_told_by_a_condition(spark, monkeypatch, at_most):
+    monkeypatch.setattr(suffix_lm, "GRAMS_IN_MEMORY", at_most)
+    asked = ["the cat sat on the mat", "the cat ran", "a mat for the cat", "the kit sat", None]
+    scored = suffix_lm.score_texts(texts(spark, asked), F.when(F.col("doc_id") < 3, True)).collect()
+    assert {r.doc_id: r.score for r in scored} == pytest.approx({i: expected_score(asked[:3], t or "") for i, t in enumerate(asked)})
+    assert {r.train_tokens for r in scored} == {17}
