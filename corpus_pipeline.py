@@ -48,10 +48,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as many times as the mix takes it, to the nearest whole number; rows without id count as one."""
-    mixed = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).alias("times"))
-    repeated = F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("time")
-    taken = mixed.where("times > 0").withColumnRenamed("doc_id", "_id")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, repeated).drop("time")
+    return mixing.repeat_texts(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -93,3 +93,13 @@ def test_keys_that_the_same_documents_share_are_kept_once(spark, tmp_path):
     indexed = spark.createDataFrame([(i, 5, key) for key, ids in lists.items() for i in ids], "id long, size long, key long")
     kept = jaccard_join.distinct_keys(indexed, str(tmp_path)).collect()
     assert sorted((r.key, r.id) for r in kept) == [(key, i) for key in (1, 3, 4, 5) for i in lists[key]]
+
+
+def test_signatures_tell_large_sets_apart():
+    """Of two sets of 3,000 shingles that share two thirds, signatures alone show that four fifths aren't reached."""
+    draw = np.random.default_rng(2)
+    for size in (300, 1500, 3000):
+        shingles = np.unique(draw.integers(0, 2**63, size * 3 // 2).astype(np.uint64) * np.uint64(2))
+        one, other = draw.permutation(shingles)[:size], draw.permutation(shingles)[:size]
+        bits = sum(int(x).bit_count() for x in (jaccard_join.signature(one) ^ jaccard_join.signature(other)).view(np.uint64))
+        assert bits * 180 > 2 * size * 20
