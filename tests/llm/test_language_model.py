@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +71,25 @@ def test_training_texts_can_be_told_by_a_condition(spark, monkeypatch, at_most):
     scored = suffix_lm.score_texts(texts(spark, asked), F.when(F.col("doc_id") < 3, True)).collect()
     assert {r.doc_id: r.score for r in scored} == pytest.approx({i: expected_score(asked[:3], t or "") for i, t in enumerate(asked)})
     assert {r.train_tokens for r in scored} == {17}
+
+
+def test_counting_characters_needs_little_memory():
+    """A task counts 6 million characters of a made-up text in 110 MB, besides Arrow's tables, and keeps no Arrow memory."""
+
+    class Texts:
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, count, _):
+            batch = pa.record_batch([["some words " * 9000] * 60, [1] * 60, [1] * 60], ["text", "trains", "scored"])
+            before = pa.total_allocated_bytes()
+            tracemalloc.start()
+            self.n = sum(sum(b["n"].to_pylist()) for b in count([batch]))
+            self.peak, self.kept = tracemalloc.get_traced_memory()[1], pa.total_allocated_bytes() - before
+            tracemalloc.stop()
+            raise StopIteration
+
+    texts = Texts()
+    with pytest.raises(StopIteration):
+        suffix_lm.count_grams(texts, "")
+    assert texts.n == 60 * 11 * 9000 and texts.peak < 110e6 and texts.kept < 1e6, (texts.n, texts.peak, texts.kept)
